@@ -11,7 +11,9 @@ its result so that a stop and restart neither loses nor double-counts rows:
 
 No watermark is set: a report late by years must still count, and the
 state is one row per group (months, parts of the day, divisions), bounded
-by the calendar and the code lists rather than by the data volume.
+by the calendar and the code lists rather than by the data volume. The
+static side of a stream-static join (file headers, stations) is read when
+a query starts, so files added later are seen after the next start.
 
 ``run_*`` functions drive a query with an available-now trigger, process
 what has arrived and stop; ``start_*`` functions return the running query
@@ -32,13 +34,21 @@ from patrolstat.session import run_folder
 from patrolstat.sources import lines, tables
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of every file named ``<name>.parquet`` anywhere under ``folder``."""
+    return (
+        spark.read.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of table ``name`` in ``folder``.
+    """A file stream over every file named ``<name>.parquet`` under ``folder``.
 
-    ``folder`` may hold ``<name>.parquet`` as one file or as a folder of part
-    files; new files that appear are picked up by later micro-batches.
+    New batches arrive as further ``<name>.parquet`` files in sub-folders;
+    each is picked up once by a later micro-batch.
     """
-    schema = tables.read_table(spark, folder, name).schema
+    schema = table_files(spark, folder, name).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -114,7 +124,7 @@ def run_monthly_counts(spark: SparkSession, source: str, work: str, max_files: i
 
 def run_street_daypart(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     raw = stream_table(spark, source, "raw_lines", max_files)
-    headers = lines.file_headers(tables.raw_lines(spark, source))
+    headers = lines.file_headers(table_files(spark, source, "raw_lines"))
     q = start_complete_aggregate(street_daypart_stream(raw, headers), f"{work}/result", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/result")
@@ -123,7 +133,7 @@ def run_street_daypart(spark: SparkSession, source: str, work: str, max_files: i
 def run_ingest_lines(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Append typed rows of newly arrived lines to a Parquet table, exactly once."""
     raw = stream_table(spark, source, "raw_lines", max_files)
-    headers = lines.file_headers(tables.raw_lines(spark, source))
+    headers = lines.file_headers(table_files(spark, source, "raw_lines"))
     q = (
         typed_lines_stream(raw, headers).writeStream.format("parquet")
         .option("path", f"{work}/table").option("checkpointLocation", f"{work}/checkpoint")
@@ -135,7 +145,7 @@ def run_ingest_lines(spark: SparkSession, source: str, work: str, max_files: int
 
 def run_division_distance(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     inc = stream_table(spark, source, "incidents", max_files)
-    agg = distance_by_division_km(inc, tables.stations(spark, source))
+    agg = distance_by_division_km(inc, table_files(spark, source, "stations"))
     q = start_complete_aggregate(agg, f"{work}/result", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/result")
