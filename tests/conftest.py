@@ -7,17 +7,12 @@ from the TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-from patrolstat.session import build_session  # noqa: E402
+from patrolstat.session import build_session
 
 
 def data_root() -> Path:
