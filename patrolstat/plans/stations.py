@@ -15,6 +15,7 @@ from patrolstat.functions.codes import located
 from patrolstat.functions.geodesic import distance_km, distance_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
 from patrolstat.operators.nearest import nearest_station
+from patrolstat.session import run_folder
 from patrolstat.sources import tables
 
 INCIDENT_KEYS = ("dr_no", "source_file", "status")
@@ -81,7 +82,8 @@ def nearest_station_any(spark: SparkSession, data_dir: str) -> DataFrame:
     inc = tables.incidents(spark, data_dir).where(located("lat", "lon")).select(
         *INCIDENT_KEYS, "area", "lat", "lon"
     )
-    best = nearest_station(inc, _station_points(spark, data_dir), keep=["prec"])
+    best = nearest_station(inc, _station_points(spark, data_dir), keep=["prec"],
+                           work_dir=run_folder(spark, "nearest_station_any"))
     return inc.join(best, ["lat", "lon"], "inner").select(
         *INCIDENT_KEYS, "area", "fid", "prec", "distance_km"
     )
@@ -90,7 +92,8 @@ def nearest_station_any(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_station_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, located rows whose nearest station serves another area."""
     inc = tables.incidents(spark, data_dir).where(located("lat", "lon")).select("area", "lat", "lon")
-    best = nearest_station(inc, _station_points(spark, data_dir), keep=["prec"])
+    best = nearest_station(inc, _station_points(spark, data_dir), keep=["prec"],
+                           work_dir=run_folder(spark, "area_station_mismatch"))
     j = inc.join(best.select("lat", "lon", "prec"), ["lat", "lon"], "inner")
     other = F.coalesce(F.col("prec") != F.col("area"), F.lit(True))
     return (

@@ -121,7 +121,7 @@ def test_area_station_mismatch(spark, data_dir):
     assert_same_rows(stations.area_station_mismatch(spark, data_dir).collect(), expected)
 
 
-def test_nearest_search_far_points(spark):
+def test_nearest_search_far_points(spark, scratch):
     """Points far from every station settle at a coarse level of the grid."""
     from patrolstat.operators.nearest import nearest_station
 
@@ -129,7 +129,7 @@ def test_nearest_search_far_points(spark):
                                "fid int, s_lat double, s_lon double")
     pts = spark.createDataFrame([(34.01, -118.01), (-10.0, 120.0), (60.0, 10.0), (0.5, 179.9), (-89.0, 0.0)],
                                 "lat double, lon double")
-    got = {(r.lat, r.lon): r.fid for r in nearest_station(pts, st, keep=[]).collect()}
+    got = {(r.lat, r.lon): r.fid for r in nearest_station(pts, st, keep=[], work_dir=f"{scratch}/nearest").collect()}
     stp = st.toPandas()
     for (lat, lon), fid in got.items():
         d = km(np.full(3, lat), np.full(3, lon), stp.s_lat, stp.s_lon)
