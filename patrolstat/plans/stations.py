@@ -3,7 +3,9 @@
 Stations are a small dimension: joins broadcast them after a bounded size
 check. Reports that need the nearest station work per distinct incident
 point and join the answer back, so distance work grows with the number of
-places, not with the number of rows.
+places, not with the number of rows. The per-place answers are broadcast
+back when their count is bounded; beyond the bound the join is a shuffle
+join whose hot places adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -65,7 +67,7 @@ def nearest_station_within_area(spark: SparkSession, data_dir: str) -> DataFrame
     best = cand.groupBy("area", "lat", "lon").agg(
         F.min_by(F.struct("fid", "division", "distance_km"), order).alias("b")
     ).where(F.col("b").isNotNull())
-    best = best.select("area", "lat", "lon", "b.fid", "b.division", "b.distance_km")
+    best = broadcast_if_small(best.select("area", "lat", "lon", "b.fid", "b.division", "b.distance_km"))
     return inc.join(best, ["area", "lat", "lon"], "inner").select(
         *INCIDENT_KEYS, "area", "fid", "division", "distance_km"
     )
@@ -84,7 +86,7 @@ def nearest_station_any(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     best = nearest_station(inc, _station_points(spark, data_dir), keep=["prec"],
                            work_dir=run_folder(spark, "nearest_station_any"))
-    return inc.join(best, ["lat", "lon"], "inner").select(
+    return inc.join(broadcast_if_small(best), ["lat", "lon"], "inner").select(
         *INCIDENT_KEYS, "area", "fid", "prec", "distance_km"
     )
 
@@ -94,7 +96,7 @@ def area_station_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     inc = tables.incidents(spark, data_dir).where(located("lat", "lon")).select("area", "lat", "lon")
     best = nearest_station(inc, _station_points(spark, data_dir), keep=["prec"],
                            work_dir=run_folder(spark, "area_station_mismatch"))
-    j = inc.join(best.select("lat", "lon", "prec"), ["lat", "lon"], "inner")
+    j = inc.join(broadcast_if_small(best.select("lat", "lon", "prec")), ["lat", "lon"], "inner")
     other = F.coalesce(F.col("prec") != F.col("area"), F.lit(True))
     return (
         j.groupBy("area")
