@@ -101,7 +101,7 @@ def _col(c: Column | str) -> Column:
 
 def distance_km(lat1: Column | str, lon1: Column | str, lat2: Column | str,
                 lon2: Column | str) -> Column:
-    return geodesic_km(*(_col(c).cast("double") for c in (lat1, lon1, lat2, lon2)))
+    return geodesic_km(*(_col(c).try_cast("double") for c in (lat1, lon1, lat2, lon2)))
 
 
 def distance_miles(lat1: Column | str, lon1: Column | str, lat2: Column | str,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from patrolstat.functions.codes import code_starts_with, located, not_null_island
 from patrolstat.functions.dates import trimmed_int, year_from_chars
+from patrolstat.functions.daypart import part_of_day
 from patrolstat.functions.geodesic import with_geodesic_km, with_geodesic_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
 from patrolstat.sources import lines, tables
@@ -61,6 +62,17 @@ def division_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_by_division_km(tables.incidents(spark, data_dir), tables.stations(spark, data_dir))
 
 
+def weapon_distance_by_part_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The km report split by part of the day (HHMM times) instead of by division."""
+    inc = tables.incidents(spark, data_dir).withColumn("part_of_day", part_of_day("time_occ", encoding="hhmm"))
+    d = joined_distances_km(inc, tables.stations(spark, data_dir), extra=["part_of_day"])
+    return (
+        d.where(F.col("division").isNotNull())
+        .groupBy("part_of_day")
+        .agg(F.avg("distance").alias("average_distance"), F.count(F.lit(1)).alias("incidents_total"))
+    )
+
+
 def division_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The km report split by the year written in characters 7-10 of date_occ."""
     inc = tables.incidents(spark, data_dir).withColumn("year", year_from_chars("date_occ"))

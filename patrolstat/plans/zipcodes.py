@@ -111,3 +111,24 @@ def unmatched_coordinates_by_area(spark: SparkSession, data_dir: str) -> DataFra
              F.sum(F.when(F.col("__hit").isNull(), 1).otherwise(0)).cast("bigint").alias("unmatched"))
         .withColumn("unmatched_share", F.col("unmatched") / F.col("located"))
     )
+
+
+def income_by_area(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per area, the household income of the zip codes its incidents fall in.
+
+    Each incident whose point resolves to a zip with a readable income
+    contributes that zip's income: ``matched`` rows, ``zips`` distinct zip
+    codes, their ``mean_income`` over rows and an approximate row-weighted
+    ``median_income``.
+    """
+    rows = incident_zips(tables.incidents(spark, data_dir), tables.revgeo(spark, data_dir), ["area"])
+    incomes = broadcast_if_small(
+        zip_income(tables.income(spark, data_dir)).where(F.col("median_income").isNotNull())
+    )
+    j = rows.withColumn("zip_code", F.col("zip5").cast("int")).join(incomes, "zip_code", "inner")
+    return j.groupBy("area").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_distinct("zip_code").alias("zips"),
+        F.avg("median_income").alias("mean_income"),
+        F.percentile_approx("median_income", 0.5, accuracy).alias("median_income"),
+    )

@@ -158,3 +158,15 @@ def test_division_distance_by_year(spark, data_dir):
         expected.append((d, None if y == -99999 else int(y), none_if_nan(g.distance.mean()), len(g)))
     got = division_distance.division_distance_by_year(spark, data_dir).collect()
     assert_same_rows(got, expected)
+
+
+def test_weapon_distance_by_part_of_day(spark, data_dir):
+    j = weapon_joined(data_dir)
+    j = j[j.division.notna()]
+    t = j.time_occ
+    minutes = (t // 100) * 60 + t % 100
+    label = np.select([minutes.between(300, 719), minutes.between(720, 1019), minutes.between(1020, 1259)],
+                      ["Morning", "Afternoon", "Evening"], "Night")
+    j = j.assign(part=label)
+    expected = [(p, none_if_nan(g.distance.mean()), len(g)) for p, g in j.groupby("part")]
+    assert_same_rows(division_distance.weapon_distance_by_part_of_day(spark, data_dir).collect(), expected)
