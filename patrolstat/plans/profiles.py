@@ -71,7 +71,7 @@ def weapon_use_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def victim_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-year victim age bands; ages of 0 and below, or null, are unknown."""
     age = F.col("vict_age")
-    band = F.when(age >= 1, ((age - age % 10)).cast("int"))
+    band = F.when(age >= 1, (age - age % 10).cast("int"))
     return tables.incidents(spark, data_dir).groupBy(band.alias("age_band")).agg(_rows().alias("incidents"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.session import run_folder
-from patrolstat.sources import lines
+from patrolstat.sources import lines, tables
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 MODES = ("errorifexists", "overwrite")
@@ -129,7 +129,6 @@ def convert_lines_to_parquet(spark: SparkSession, raw: DataFrame, out_dir: str,
 
 
 def ingest_csv_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from patrolstat.sources import tables
-
+    """Convert every file of the data folder's raw-lines table."""
     target = out_dir or run_folder(spark, "ingest_csv_to_parquet")
     return convert_lines_to_parquet(spark, tables.raw_lines(spark, data_dir), target)
