@@ -116,11 +116,18 @@ def field_count(text: Column) -> Column:
 
 def parsed_lines(raw: DataFrame, names: Sequence[str], prefix: str | None = None,
                  file_name: str | None = None) -> DataFrame:
-    """Data lines split into named text fields, with ``file_name`` and ``line_no``."""
+    """Data lines split into named text fields, with ``file_name`` and ``line_no``.
+
+    Each line is parsed exactly once. The parsed record comes out of a
+    one-element ``explode`` (a generator): later filters on its fields stay
+    above it, where Catalyst would otherwise copy the whole parse into every
+    pushed-down predicate and split each line several times.
+    """
     lines = data_lines(raw, prefix=prefix, file_name=file_name)
-    return lines.select(
-        "file_name", "line_no", split_fields(F.col("text"), names).alias("__f")
-    ).select("file_name", "line_no", *[F.col(f"__f.`{n}`").alias(n) for n in names])
+    parsed = F.explode(F.array(split_fields(F.col("text"), names)))
+    return lines.select("file_name", "line_no", parsed.alias("__f")).select(
+        "file_name", "line_no", *[F.col(f"__f.`{n}`").alias(n) for n in names]
+    )
 
 
 def incident_fields(raw: DataFrame) -> DataFrame:

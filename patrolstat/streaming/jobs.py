@@ -92,7 +92,7 @@ def street_daypart_stream(raw: DataFrame, headers: DataFrame) -> DataFrame:
     text = lines.strip_cr(F.col("line"))
     j = inc.join(broadcast_if_small(headers, lines.HEADER_ROWS_BOUND), "file_name", "left").withColumn("text", text)
     data = j.where((F.col("text") != "") & F.coalesce(F.col("text") != F.col("header"), F.lit(True)))
-    f = data.select(lines.split_fields(F.col("text"), lines.INCIDENT_FIELDS[:16]).alias("f"))
+    f = data.select(F.explode(F.array(lines.split_fields(F.col("text"), lines.INCIDENT_FIELDS[:16]))).alias("f"))
     kept = f.where(F.col("f.premis_desc") == "STREET").select(
         part_of_day(trimmed_int(F.col("f.time_occ")), encoding="minutes").alias("PartOfDay")
     )
@@ -105,7 +105,8 @@ def typed_lines_stream(raw: DataFrame, headers: DataFrame) -> DataFrame:
     j = inc.join(broadcast_if_small(headers, lines.HEADER_ROWS_BOUND), "file_name", "left").withColumn("text", lines.strip_cr(F.col("line")))
     data = j.where((F.col("text") != "") & F.coalesce(F.col("text") != F.col("header"), F.lit(True)))
     names = lines.INCIDENT_FIELDS
-    fields = data.select("file_name", "line_no", lines.split_fields(F.col("text"), names).alias("f")).select(
+    parsed = F.explode(F.array(lines.split_fields(F.col("text"), names)))
+    fields = data.select("file_name", "line_no", parsed.alias("f")).select(
         "file_name", "line_no", *[F.col(f"f.`{n}`").alias(n) for n in names]
     )
     return typed_incident_lines(fields, with_status=False)
