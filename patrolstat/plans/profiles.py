@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patrolstat.functions.codes import code_starts_with, located
 from patrolstat.functions.dates import parse_date, year_from_chars
+from patrolstat.functions.daypart import part_of_day
 from patrolstat.functions.text import collapse_spaces, fold_premises
 from patrolstat.operators.ranking import top_k, top_k_per_group
 from patrolstat.sources import tables
@@ -205,3 +206,32 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("source_file") == tables.INCIDENT_FILES[1]) & (F.col("year") < 2020), F.lit(False)
     )
     return counts.withColumn("late", late)
+
+
+def premises_by_part_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per premises text (exact) and part of the day (HHMM times).
+
+    Shows whether the street report's daily pattern holds for other places.
+    """
+    df = tables.incidents(spark, data_dir).where(F.col("premis_desc").isNotNull())
+    return df.groupBy("premis_desc", part_of_day("time_occ", encoding="hhmm").alias("part_of_day")).agg(
+        _rows().alias("incidents")
+    )
+
+
+def repeat_locations_by_year(spark: SparkSession, data_dir: str, min_years: int = 3) -> DataFrame:
+    """Addresses (padding collapsed) with incidents in at least ``min_years`` occurrence years.
+
+    Rows are first counted per (address, year), so an address holding many
+    rows costs one partial row per task and year.
+    """
+    d = tables.incidents(spark, data_dir).select(
+        collapse_spaces(F.col("location")).alias("address"), F.year(parse_date("date_occ")).alias("year")
+    ).where(F.col("year").isNotNull() & F.col("address").isNotNull())
+    per_year = d.groupBy("address", "year").agg(_rows().alias("n"))
+    return (
+        per_year.groupBy("address")
+        .agg(F.count(F.lit(1)).cast("int").alias("years"), F.sum("n").cast("bigint").alias("incidents"),
+             F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+        .where(F.col("years") >= min_years)
+    )

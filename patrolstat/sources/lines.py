@@ -46,7 +46,9 @@ STATION_FIELDS = ("x", "y", "fid", "division", "location", "prec")
 INCIDENT_PREFIX = "incidents_"
 STATION_FILE = "police_stations.csv"
 
-HEADER_ROWS_BOUND = 1_000_000
+# Files whose headers are broadcast at most: header lines run to a few hundred
+# bytes, so the broadcast table stays within tens of megabytes.
+HEADER_ROWS_BOUND = 100_000
 
 
 def strip_cr(line: Column) -> Column:
