@@ -15,9 +15,10 @@ by the calendar and the code lists rather than by the data volume. The
 static side of a stream-static join (file headers, stations) is read when
 a query starts, so files added later are seen after the next start.
 
-``run_*`` functions drive a query with an available-now trigger, process
-what has arrived and stop; ``start_*`` functions return the running query
-for a long-lived deployment.
+``start_*`` functions return the running query: with ``every=None`` it
+processes what has arrived and stops (an available-now trigger), with
+``every='1 minute'`` it keeps running on that schedule. ``run_*`` functions
+start, wait and return the current result table.
 """
 
 from __future__ import annotations
@@ -64,15 +65,20 @@ def _overwrite_sink(path: str):
     return write
 
 
+def _trigger(writer, every: str | None):
+    """Process what has arrived and stop (``every=None``), or run every ``every``."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
 def start_complete_aggregate(agg: DataFrame, result_path: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             every: str | None = None) -> StreamingQuery:
+    """Keep the full aggregate at ``result_path``, rewritten after each micro-batch."""
     writer = (
         agg.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_sink(result_path))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _trigger(writer, every).start()
 
 
 def monthly_counts_stream(incidents: DataFrame) -> DataFrame:
@@ -112,42 +118,62 @@ def typed_lines_stream(raw: DataFrame, headers: DataFrame) -> DataFrame:
     return typed_incident_lines(fields, with_status=False)
 
 
-def run_monthly_counts(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Process the incident rows that have arrived; return the current counts."""
-    q = start_complete_aggregate(
-        monthly_counts_stream(stream_table(spark, source, "incidents", max_files)),
-        f"{work}/result", f"{work}/checkpoint",
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/result")
+def start_monthly_counts(spark: SparkSession, source: str, work: str, max_files: int | None = None,
+                         every: str | None = None) -> StreamingQuery:
+    """Counts per occurrence month kept at ``<work>/result``; progress in ``<work>/checkpoint``."""
+    agg = monthly_counts_stream(stream_table(spark, source, "incidents", max_files))
+    return start_complete_aggregate(agg, f"{work}/result", f"{work}/checkpoint", every)
 
 
-def run_street_daypart(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+def start_street_daypart(spark: SparkSession, source: str, work: str, max_files: int | None = None,
+                         every: str | None = None) -> StreamingQuery:
+    """Street lines per part of the day kept at ``<work>/result``."""
     raw = stream_table(spark, source, "raw_lines", max_files)
     headers = lines.file_headers(table_files(spark, source, "raw_lines"))
-    q = start_complete_aggregate(street_daypart_stream(raw, headers), f"{work}/result", f"{work}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/result")
+    return start_complete_aggregate(street_daypart_stream(raw, headers), f"{work}/result",
+                                    f"{work}/checkpoint", every)
 
 
-def run_ingest_lines(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Append typed rows of newly arrived lines to a Parquet table, exactly once."""
+def start_ingest_lines(spark: SparkSession, source: str, work: str, max_files: int | None = None,
+                       every: str | None = None) -> StreamingQuery:
+    """Typed rows of arriving lines appended to ``<work>/table``, each line exactly once."""
     raw = stream_table(spark, source, "raw_lines", max_files)
     headers = lines.file_headers(table_files(spark, source, "raw_lines"))
-    q = (
+    writer = (
         typed_lines_stream(raw, headers).writeStream.format("parquet")
         .option("path", f"{work}/table").option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("append").trigger(availableNow=True).start()
+        .outputMode("append")
     )
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/table")
+    return _trigger(writer, every).start()
 
 
-def run_division_distance(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+def start_division_distance(spark: SparkSession, source: str, work: str, max_files: int | None = None,
+                            every: str | None = None) -> StreamingQuery:
+    """The km division report kept at ``<work>/result`` against the static stations."""
     inc = stream_table(spark, source, "incidents", max_files)
     agg = distance_by_division_km(inc, table_files(spark, source, "stations"))
-    q = start_complete_aggregate(agg, f"{work}/result", f"{work}/checkpoint")
-    q.awaitTermination()
+    return start_complete_aggregate(agg, f"{work}/result", f"{work}/checkpoint", every)
+
+
+def run_monthly_counts(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+    """Process the incident rows that have arrived; return the current counts."""
+    start_monthly_counts(spark, source, work, max_files).awaitTermination()
+    return spark.read.parquet(f"{work}/result")
+
+
+def run_street_daypart(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+    start_street_daypart(spark, source, work, max_files).awaitTermination()
+    return spark.read.parquet(f"{work}/result")
+
+
+def run_ingest_lines(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+    """Append typed rows of newly arrived lines to a Parquet table, exactly once."""
+    start_ingest_lines(spark, source, work, max_files).awaitTermination()
+    return spark.read.parquet(f"{work}/table")
+
+
+def run_division_distance(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+    start_division_distance(spark, source, work, max_files).awaitTermination()
     return spark.read.parquet(f"{work}/result")
 
 

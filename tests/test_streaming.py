@@ -95,3 +95,18 @@ def test_registered_streaming_jobs_equal_batch(spark, sf0001, job, batch):
     expected = batch(spark, sf0001)
     got = job(spark, sf0001)
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_scheduled_query_keeps_result_current(spark, sf0001, scratch):
+    src, publish_rest = stage_in_two_steps(sf0001, scratch, "incidents")
+    work = f"{scratch}/work"
+    q = jobs.start_monthly_counts(spark, src, work, every="1 second")
+    try:
+        q.processAllAvailable()
+        publish_rest()
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    expected = temporal.monthly_counts(spark, sf0001)
+    got = spark.read.parquet(f"{work}/result")
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
