@@ -8,7 +8,9 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The three accepted forms of a date, in Spark datetime-pattern notation.
@@ -26,6 +28,24 @@ def parse_date(c: Column | str) -> Column:
     return F.to_date(F.coalesce(*stamps))
 
 
+def with_parsed_dates(df: DataFrame, dates: Mapping[str, str]) -> DataFrame:
+    """Add parsed dates (``{out: text column}``) and keep rows where all of them read.
+
+    Each date is parsed once per row: the parsed values come out of a
+    one-element ``explode``, so the null test stays above it instead of being
+    pushed below with its own copy of the parse.
+    """
+    parsed = F.struct(*[parse_date(src).alias(out) for out, src in dates.items()])
+    d = df.select("*", F.explode(F.array(parsed)).alias("__dates")).select(
+        *df.columns, *[F.col(f"__dates.{out}").alias(out) for out in dates]
+    )
+    keep = None
+    for out in dates:
+        test = F.col(out).isNotNull()
+        keep = test if keep is None else keep & test
+    return d.where(keep)
+
+
 def year_chars(c: Column | str) -> Column:
     """Characters 7-10 as text, exactly as written."""
     return F.substring(_col(c), 7, 4)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.functions.codes import code_starts_with, located
-from patrolstat.functions.dates import parse_date, year_from_chars
+from patrolstat.functions.dates import parse_date, with_parsed_dates, year_from_chars
 from patrolstat.functions.daypart import part_of_day
 from patrolstat.functions.text import collapse_spaces, fold_premises
 from patrolstat.operators.ranking import top_k, top_k_per_group
@@ -77,11 +77,8 @@ def victim_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def victim_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = tables.incidents(spark, data_dir).withColumn("year", F.year(parse_date("date_occ")))
-    return (
-        df.where(F.col("year").isNotNull())
-        .groupBy("year", "vict_sex", "vict_descent").agg(_rows().alias("incidents"))
-    )
+    df = with_parsed_dates(tables.incidents(spark, data_dir), {"occ": "date_occ"})
+    return df.groupBy(F.year("occ").alias("year"), "vict_sex", "vict_descent").agg(_rows().alias("incidents"))
 
 
 def arrest_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +146,14 @@ def hour_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """ISO day of the week (1 = Monday) of the occurrence date."""
-    d = parse_date("date_occ")
-    df = tables.incidents(spark, data_dir).select((F.weekday(d) + 1).alias("weekday"))
-    return df.where(F.col("weekday").isNotNull()).groupBy("weekday").agg(_rows().alias("incidents"))
+    df = with_parsed_dates(tables.incidents(spark, data_dir).select("date_occ"), {"occ": "date_occ"})
+    return df.groupBy((F.weekday("occ") + 1).alias("weekday")).agg(_rows().alias("incidents"))
 
 
 def crime_code_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per (year, crime code) and the code's share of its year."""
-    df = tables.incidents(spark, data_dir).select(F.year(parse_date("date_occ")).alias("year"), "crm_cd")
-    counts = df.where(F.col("year").isNotNull()).groupBy("year", "crm_cd").agg(_rows().alias("incidents"))
+    df = with_parsed_dates(tables.incidents(spark, data_dir).select("date_occ", "crm_cd"), {"occ": "date_occ"})
+    counts = df.groupBy(F.year("occ").alias("year"), "crm_cd").agg(_rows().alias("incidents"))
     year_total = F.sum("incidents").over(Window.partitionBy("year"))
     return counts.withColumn("share", F.col("incidents") / year_total)
 
@@ -225,9 +221,11 @@ def repeat_locations_by_year(spark: SparkSession, data_dir: str, min_years: int
     Rows are first counted per (address, year), so an address holding many
     rows costs one partial row per task and year.
     """
-    d = tables.incidents(spark, data_dir).select(
-        collapse_spaces(F.col("location")).alias("address"), F.year(parse_date("date_occ")).alias("year")
-    ).where(F.col("year").isNotNull() & F.col("address").isNotNull())
+    dated = with_parsed_dates(tables.incidents(spark, data_dir).select("location", "date_occ"),
+                              {"occ": "date_occ"})
+    d = dated.select(collapse_spaces(F.col("location")).alias("address"), F.year("occ").alias("year")).where(
+        F.col("address").isNotNull()
+    )
     per_year = d.groupBy("address", "year").agg(_rows().alias("n"))
     return (
         per_year.groupBy("address")

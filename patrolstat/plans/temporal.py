@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstat.functions.dates import parse_date
+from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.operators.ranking import top_k_per_group
 from patrolstat.sources import tables
 
@@ -22,8 +22,8 @@ def _rows() -> F.Column:
 
 
 def with_occurrence_date(df: DataFrame) -> DataFrame:
-    d = df.withColumn("occ_date", parse_date("date_occ"))
-    return d.where(F.col("occ_date").isNotNull())
+    """Rows whose occurrence date reads, with it as ``occ_date``."""
+    return with_parsed_dates(df, {"occ_date": "date_occ"})
 
 
 def monthly_counts_of(df: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def top_months_by_area(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 
 
 def with_delay(df: DataFrame) -> DataFrame:
-    d = df.withColumns({"occ_date": parse_date("date_occ"), "rptd_date": parse_date("date_rptd")})
-    d = d.where(F.col("occ_date").isNotNull() & F.col("rptd_date").isNotNull())
+    """Rows whose two dates read, with ``delay_days`` from occurrence to report."""
+    d = with_parsed_dates(df, {"occ_date": "date_occ", "rptd_date": "date_rptd"})
     return d.withColumn("delay_days", F.datediff("rptd_date", "occ_date"))
 
 
