@@ -98,7 +98,7 @@ def mocode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts before the explode, so one row never emits a code twice.
     """
     codes = F.filter(F.split(F.col("mocodes"), r"\s+"), lambda x: x != "")
-    df = tables.incidents(spark, data_dir).select(codes.alias("codes")).where(F.size("codes") > 0)
+    df = tables.incidents(spark, data_dir).select(codes.alias("codes"))
     per_row = df.select(
         F.explode(
             F.transform(
@@ -132,7 +132,6 @@ def top_locations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
         tables.incidents(spark, data_dir)
         .groupBy(collapse_spaces(F.col("location")).alias("address"))
         .agg(_rows().alias("incidents"))
-        .where(F.col("address").isNotNull())
     )
     ranked = top_k(counts, [F.col("incidents").desc(), F.col("address").asc()], k)
     return ranked.select("ranking", "address", "incidents")

@@ -53,7 +53,7 @@ HEADER_ROWS_BOUND = 100_000
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def file_headers(raw: DataFrame) -> DataFrame:
