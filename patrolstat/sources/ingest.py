@@ -14,6 +14,8 @@ data however many files there are.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from patrolstat.session import run_folder
 from patrolstat.sources import lines, tables
 
 INT_TEXT = r"^[+-]?[0-9]+$"
+WRITE_THREADS = 8
 MODES = ("errorifexists", "overwrite")
 
 
@@ -43,16 +46,10 @@ def _unique(names: list[str]) -> list[str]:
 
 def _headers(raw: DataFrame) -> dict[str, list[str]]:
     """Header fields of every file: one short line per file, read on the driver."""
-    heads = lines.file_headers(raw)
-    max_fields = heads.agg(F.max(lines.field_count(F.col("header")))).first()[0] or 0
-    names = [f"h{i}" for i in range(max_fields)]
-    parsed = heads.select(
-        "file_name", lines.field_count(F.col("header")).alias("n"),
-        lines.split_fields(F.col("header"), names).alias("f"),
-    )
+    heads = lines.file_headers(raw).select("file_name", lines.split_all(F.col("header")).alias("f"))
     out = {}
-    for row in parsed.collect():
-        values = [row.f[i] if row.f[i] is not None else f"_c{i}" for i in range(row.n)]
+    for row in heads.collect():
+        values = [v if v else f"_c{i}" for i, v in enumerate(row.f)]
         out[row.file_name] = _unique(values)
     return out
 
@@ -106,8 +103,8 @@ def convert_lines_to_parquet(spark: SparkSession, raw: DataFrame, out_dir: str,
     staged = spark.read.schema(stage_schema).parquet(stage_dir)
     kinds = _infer_types(staged, width)
 
-    written = []
-    for file_name, names in sorted(headers.items()):
+    def write_one(file_name: str) -> tuple[str, str, str, int]:
+        names = headers[file_name]
         dataset = dataset_name(file_name)
         part = staged.where(F.col("file_name") == file_name)
         cols = []
@@ -117,7 +114,12 @@ def convert_lines_to_parquet(spark: SparkSession, raw: DataFrame, out_dir: str,
             cols.append((value if kind == "string" else value.try_cast(kind)).alias(name))
         target = f"{out_dir.rstrip('/')}/{dataset}.parquet"
         part.select(*cols).write.mode(mode).parquet(target)
-        written.append((dataset, file_name, target, len(names)))
+        return dataset, file_name, target, len(names)
+
+    # Each file's write is its own Spark job; submitting them from a few
+    # threads lets small files share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(headers)))) as pool:
+        written = list(pool.map(write_one, sorted(headers)))
 
     meta = spark.createDataFrame(
         [(d, f, n) for d, f, _, n in written], "dataset string, file_name string, columns int"

@@ -111,6 +111,15 @@ def split_fields(text: Column, names: Sequence[str]) -> Column:
     return F.from_csv(text, schema, CSV_DIALECT)
 
 
+def split_all(text: Column) -> Column:
+    """Every CSV field of a line as an array of text (quotes removed, empty as '')."""
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"?$', 1)
+        return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), unquote)
+
+
 def field_count(text: Column) -> Column:
     """Number of CSV fields in a line (an empty line has none)."""
     return F.size(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1))
