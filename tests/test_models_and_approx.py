@@ -88,3 +88,27 @@ def test_forecast_has_six_months_per_area(spark, sf001):
     assert (got.groupby("area").size() == models.FORECAST_MONTHS).all()
     assert (got.forecast >= 0).all()
     assert got.month.between(1, 12).all()
+
+
+@pytest.mark.parametrize("which", ["sf001"])
+def test_forecast_on_held_out_months(spark, request, which):
+    """Fit on all but the last six months; the error there stays near the history's mean."""
+    from pyspark.sql import functions as F
+
+    from patrolstat.plans import temporal
+
+    data_dir = request.getfixturevalue(which)
+    counts = temporal.area_month_counts(spark, data_dir).withColumn("m", F.col("year") * 12 + F.col("month") - 1)
+    cut = counts.agg(F.max("m")).first()[0] - models.FORECAST_MONTHS
+    history = counts.where(F.col("m") <= cut).drop("m")
+    fc = models.forecast_counts(history).toPandas()
+    truth = counts.where(F.col("m") > cut).toPandas()
+    hist = history.toPandas()
+    fc = fc.merge(truth[["area", "year", "month", "incidents"]], on=["area", "year", "month"], how="left")
+    fc["incidents"] = fc["incidents"].fillna(0)
+    mean = hist.groupby("area").incidents.sum() / hist.assign(m=hist.year * 12 + hist.month).groupby("area").m.agg(
+        lambda m: m.max() - m.min() + 1)
+    fc = fc.merge(mean.rename("mean").reset_index(), on="area")
+    model_mae = (fc.forecast - fc.incidents).abs().mean()
+    mean_mae = (fc["mean"] - fc.incidents).abs().mean()
+    assert model_mae <= 1.05 * mean_mae
