@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patrolstat.functions.aggregates import count_where
 from patrolstat.functions.codes import code_starts_with, located
 from patrolstat.functions.dates import parse_date, with_parsed_dates, year_from_chars
 from patrolstat.functions.daypart import part_of_day
@@ -25,10 +26,6 @@ def _rows() -> F.Column:
     return F.count(F.lit(1))
 
 
-def _flag_sum(cond: F.Column) -> F.Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-
 def top_crime_types_by_area(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k most frequent crime codes of each area, ties to the smaller code."""
     counts = tables.incidents(spark, data_dir).groupBy("area", "crm_cd").agg(_rows().alias("incidents"))
@@ -63,7 +60,7 @@ def weapon_use_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             _rows().alias("incidents"),
             F.count("weapon_used_cd").alias("with_weapon"),
-            _flag_sum(code_starts_with("weapon_used_cd", "1")).alias("code_1"),
+            count_where(code_starts_with("weapon_used_cd", "1")).alias("code_1"),
         )
         .withColumn("weapon_share", F.col("with_weapon") / F.col("incidents"))
     )
@@ -86,7 +83,7 @@ def arrest_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         df.groupBy("area")
         .agg(_rows().alias("incidents"),
-             _flag_sum(F.col("status").isin(*ARREST_STATUSES)).alias("arrests"))
+             count_where(F.col("status").isin(*ARREST_STATUSES)).alias("arrests"))
         .withColumn("arrest_share", F.col("arrests") / F.col("incidents"))
     )
 
@@ -183,9 +180,9 @@ def default_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         df.groupBy(year_from_chars("date_occ").alias("year"))
         .agg(
             _rows().alias("incidents"),
-            _flag_sum(t == 1200).alias("at_noon"),
-            _flag_sum(t == 1).alias("at_0001"),
-            _flag_sum(t.isNull()).alias("null_time"),
+            count_where(t == 1200).alias("at_noon"),
+            count_where(t == 1).alias("at_0001"),
+            count_where(t.isNull()).alias("null_time"),
         )
         .withColumn("default_share", (F.col("at_noon") + F.col("at_0001")) / F.col("incidents"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patrolstat.functions.aggregates import count_where
 from patrolstat.functions.codes import not_null_island
 from patrolstat.functions.dates import parse_date, year_from_chars
 from patrolstat.session import run_folder
@@ -48,8 +49,9 @@ def dedupe(df: DataFrame) -> DataFrame:
 def dedupe_incidents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the distinct records as a Parquet table and return it."""
     path = out or run_folder(spark, "dedupe_incidents")
-    dedupe(tables.incidents(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    records = dedupe(tables.incidents(spark, data_dir))
+    records.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def duplicate_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +87,8 @@ def cross_file_overlap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return per_report.groupBy("year").agg(
         F.count(F.lit(1)).alias("reports"),
-        F.sum(F.when(F.col("both"), 1).otherwise(0)).cast("bigint").alias("in_both"),
-        F.sum(F.when(F.col("rows") >= 2, 1).otherwise(0)).cast("bigint").alias("repeated"),
+        count_where(F.col("both")).alias("in_both"),
+        count_where(F.col("rows") >= 2).alias("repeated"),
     )
 
 
@@ -97,11 +99,11 @@ def column_profile(df: DataFrame) -> DataFrame:
         c = F.col(f"`{field.name}`")
         is_text = isinstance(field.dataType, T.StringType)
         is_number = isinstance(field.dataType, T.NumericType)
-        aggs.append(F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("bigint").alias(f"n{i}"))
+        aggs.append(count_where(c.isNull()).alias(f"n{i}"))
         blank = c.isNotNull() & c.rlike(BLANK) if is_text else F.lit(False)
-        aggs.append(F.sum(F.when(blank, 1).otherwise(0)).cast("bigint").alias(f"b{i}"))
+        aggs.append(count_where(blank).alias(f"b{i}"))
         zero = F.coalesce(c == 0, F.lit(False)) if is_number else F.lit(False)
-        aggs.append(F.sum(F.when(zero, 1).otherwise(0)).cast("bigint").alias(f"z{i}"))
+        aggs.append(count_where(zero).alias(f"z{i}"))
         rows.append(F.struct(F.lit(field.name).alias("column"), F.col(f"n{i}").alias("nulls"),
                              F.col(f"b{i}").alias("blanks"), F.col(f"z{i}").alias("zeros")))
     one = df.agg(*aggs)
@@ -130,13 +132,10 @@ def incident_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = len(df.columns) - 1
     first, second = tables.INCIDENT_FILES
 
-    def count_if(cond: F.Column) -> F.Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
     one = df.agg(
-        count_if(F.col("source_file") == first).alias("a"),
-        count_if(F.col("source_file") == second).alias("b"),
-        count_if(not_null_island("lat", "lon")).alias("f"),
+        count_where(F.col("source_file") == first).alias("a"),
+        count_where(F.col("source_file") == second).alias("b"),
+        count_where(not_null_island("lat", "lon")).alias("f"),
     )
     rows = [
         F.struct(F.lit(first).alias("dataset"), F.col("a").alias("rows")),
@@ -173,8 +172,8 @@ def validate_incidents(spark: SparkSession, data_dir: str, out: str | None = Non
         "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
     )
     checked.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    quarantine = spark.read.parquet(f"{path}/outcome=quarantine")
-    return quarantine.select("dr_no", "source_file", "status", "reasons")
+    written = spark.read.schema(checked.schema).parquet(path)
+    return written.where(F.col("outcome") == "quarantine").select("dr_no", "source_file", "status", "reasons")
 
 
 def approx_distinct_reports_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

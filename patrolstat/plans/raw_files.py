@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolstat.functions.aggregates import count_where
 from patrolstat.functions.dates import trimmed_int
 from patrolstat.plans.division_distance import stations_from_lines
 from patrolstat.sources import lines, tables
@@ -85,14 +86,11 @@ def raw_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     is_data = ~F.col("is_header") & (text != "")
     short = is_data & (lines.field_count(text) < lines.field_count(F.col("header")))
 
-    def count_if(cond: F.Column) -> F.Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
     return flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        count_if(F.col("is_header")).alias("header_lines"),
-        count_if(is_empty).alias("empty_lines"),
-        count_if(F.col("line").endswith("\r")).alias("cr_lines"),
-        count_if(short).alias("short_lines"),
-        count_if(is_data).alias("data_lines"),
+        count_where(F.col("is_header")).alias("header_lines"),
+        count_where(is_empty).alias("empty_lines"),
+        count_where(F.col("line").endswith("\r")).alias("cr_lines"),
+        count_where(short).alias("short_lines"),
+        count_where(is_data).alias("data_lines"),
     )

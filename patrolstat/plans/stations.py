@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolstat.functions.aggregates import count_where
 from patrolstat.functions.codes import located
 from patrolstat.functions.geodesic import distance_km, distance_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
@@ -101,7 +102,7 @@ def area_station_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         j.groupBy("area")
         .agg(F.count(F.lit(1)).alias("located"),
-             F.sum(F.when(other, 1).otherwise(0)).cast("bigint").alias("nearest_other"))
+             count_where(other).alias("nearest_other"))
         .withColumn("share", F.col("nearest_other") / F.col("located"))
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patrolstat.functions.dates import parse_date
 from patrolstat.session import run_folder
@@ -26,14 +27,17 @@ def write_by_year(df: DataFrame, path: str) -> None:
     )
 
 
-def rows_per_partition(spark: SparkSession, path: str) -> DataFrame:
+def rows_per_partition(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Rows in each year partition of a table written by ``write_by_year``."""
-    return spark.read.parquet(path).groupBy(F.col("year").cast("int").alias("year")).agg(
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 
 
 def partitioned_incident_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     path = out or run_folder(spark, "partitioned_incident_write")
-    write_by_year(tables.incidents(spark, data_dir), path)
-    return rows_per_partition(spark, path)
+    incidents = tables.incidents(spark, data_dir)
+    write_by_year(incidents, path)
+    written = T.StructType([*incidents.schema.fields, T.StructField("year", T.IntegerType())])
+    return rows_per_partition(spark, path, written)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patrolstat.functions.aggregates import count_where
 from patrolstat.functions.codes import located
 from patrolstat.functions.dates import parse_date
 from patrolstat.functions.text import money_whole, open_ended, zip5
@@ -108,7 +109,7 @@ def unmatched_coordinates_by_area(spark: SparkSession, data_dir: str) -> DataFra
     return (
         j.groupBy("area")
         .agg(F.count(F.lit(1)).alias("located"),
-             F.sum(F.when(F.col("__hit").isNull(), 1).otherwise(0)).cast("bigint").alias("unmatched"))
+             count_where(F.col("__hit").isNull()).alias("unmatched"))
         .withColumn("unmatched_share", F.col("unmatched") / F.col("located"))
     )
 

@@ -53,6 +53,8 @@ def read_incident_files(spark: SparkSession, paths: Sequence[str], *, infer: boo
     in two files is read as text in both, so the union never widens text to
     a number.
     """
+    if not paths:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in INCIDENT_FIELDS))
     frames = []
     for p in paths:
         df = read_csv(spark, p, infer=infer, escape=escape)
@@ -92,7 +94,7 @@ def convert_csv_files_to_parquet(spark: SparkSession, paths: Sequence[str], out_
     clashes = {d: ps for d, ps in names.items() if len(ps) > 1}
     if clashes:
         raise DatasetNameCollision(f"files share a dataset name: {clashes}")
-    report = []
+    report = [spark.createDataFrame([], "dataset string, file_name string, rows bigint, columns int")]
     for dataset, (path,) in sorted(names.items()):
         target = f"{out_dir.rstrip('/')}/{dataset}.parquet"
         read_csv(spark, path, infer=True).write.mode(mode).parquet(target)

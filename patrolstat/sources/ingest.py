@@ -23,6 +23,7 @@ from patrolstat.session import run_folder
 from patrolstat.sources import lines, tables
 
 INT_TEXT = r"^[+-]?[0-9]+$"
+REPORT_SCHEMA = "dataset string, file_name string, rows bigint, columns int"
 WRITE_THREADS = 8
 MODES = ("errorifexists", "overwrite")
 
@@ -91,6 +92,8 @@ def convert_lines_to_parquet(spark: SparkSession, raw: DataFrame, out_dir: str,
     clashes = {d: fs for d, fs in by_dataset.items() if len(fs) > 1}
     if clashes:
         raise DatasetNameCollision(f"files share a dataset name: {clashes}")
+    if not headers:
+        return spark.createDataFrame([], REPORT_SCHEMA)
 
     width = max((len(h) for h in headers.values()), default=0)
     stage_dir = run_folder(spark, "ingest_stage")
