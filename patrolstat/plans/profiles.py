@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstat.functions.aggregates import count_where
+from patrolstat.functions.aggregates import count_where, rows
 from patrolstat.functions.codes import code_starts_with, located
 from patrolstat.functions.dates import parse_date, with_parsed_dates, year_from_chars
 from patrolstat.functions.daypart import part_of_day
@@ -22,13 +22,9 @@ from patrolstat.sources import tables
 ARREST_STATUSES = ("AA", "JA")
 
 
-def _rows() -> F.Column:
-    return F.count(F.lit(1))
-
-
 def top_crime_types_by_area(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k most frequent crime codes of each area, ties to the smaller code."""
-    counts = tables.incidents(spark, data_dir).groupBy("area", "crm_cd").agg(_rows().alias("incidents"))
+    counts = tables.incidents(spark, data_dir).groupBy("area", "crm_cd").agg(rows().alias("incidents"))
     ranked = top_k_per_group(counts, ["area"], [F.col("incidents").desc(), F.col("crm_cd").asc()], k)
     return ranked.select("area", "ranking", "crm_cd", "incidents")
 
@@ -37,7 +33,7 @@ def premises_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     """The k premises texts (compared exactly) with the most incidents."""
     counts = (
         tables.incidents(spark, data_dir).where(F.col("premis_desc").isNotNull())
-        .groupBy("premis_desc").agg(_rows().alias("incidents"))
+        .groupBy("premis_desc").agg(rows().alias("incidents"))
     )
     ranked = top_k(counts, [F.col("incidents").desc(), F.col("premis_desc").asc()], k)
     return ranked.select("ranking", "premis_desc", "incidents")
@@ -46,7 +42,7 @@ def premises_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def premises_normalized_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per premises after folding case and outer white space."""
     df = tables.incidents(spark, data_dir).where(F.col("premis_desc").isNotNull())
-    per_text = df.groupBy("premis_desc").agg(_rows().alias("n"))
+    per_text = df.groupBy("premis_desc").agg(rows().alias("n"))
     return (
         per_text.groupBy(fold_premises(F.col("premis_desc")).alias("premises"))
         .agg(F.sum("n").cast("bigint").alias("incidents"), F.count(F.lit(1)).cast("int").alias("variants"))
@@ -58,7 +54,7 @@ def weapon_use_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         df.groupBy("area")
         .agg(
-            _rows().alias("incidents"),
+            rows().alias("incidents"),
             F.count("weapon_used_cd").alias("with_weapon"),
             count_where(code_starts_with("weapon_used_cd", "1")).alias("code_1"),
         )
@@ -70,19 +66,19 @@ def victim_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-year victim age bands; ages of 0 and below, or null, are unknown."""
     age = F.col("vict_age")
     band = F.when(age >= 1, (age - age % 10).cast("int"))
-    return tables.incidents(spark, data_dir).groupBy(band.alias("age_band")).agg(_rows().alias("incidents"))
+    return tables.incidents(spark, data_dir).groupBy(band.alias("age_band")).agg(rows().alias("incidents"))
 
 
 def victim_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     df = with_parsed_dates(tables.incidents(spark, data_dir), {"occ": "date_occ"})
-    return df.groupBy(F.year("occ").alias("year"), "vict_sex", "vict_descent").agg(_rows().alias("incidents"))
+    return df.groupBy(F.year("occ").alias("year"), "vict_sex", "vict_descent").agg(rows().alias("incidents"))
 
 
 def arrest_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     df = tables.incidents(spark, data_dir)
     return (
         df.groupBy("area")
-        .agg(_rows().alias("incidents"),
+        .agg(rows().alias("incidents"),
              count_where(F.col("status").isin(*ARREST_STATUSES)).alias("arrests"))
         .withColumn("arrest_share", F.col("arrests") / F.col("incidents"))
     )
@@ -108,7 +104,7 @@ def mocode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("m")
     )
     return per_row.groupBy(F.col("m.mocode").alias("mocode")).agg(
-        _rows().alias("incidents"), F.sum("m.times").cast("bigint").alias("mentions")
+        rows().alias("incidents"), F.sum("m.times").cast("bigint").alias("mentions")
     )
 
 
@@ -119,7 +115,7 @@ def secondary_crime_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         long.where(F.col("crm_cd").isNotNull())
         .select("crm_cd", F.substring("slot_name", 8, 1).cast("int").alias("slot"))
-        .groupBy("crm_cd", "slot").agg(_rows().alias("incidents"))
+        .groupBy("crm_cd", "slot").agg(rows().alias("incidents"))
     )
 
 
@@ -128,7 +124,7 @@ def top_locations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     counts = (
         tables.incidents(spark, data_dir)
         .groupBy(collapse_spaces(F.col("location")).alias("address"))
-        .agg(_rows().alias("incidents"))
+        .agg(rows().alias("incidents"))
     )
     ranked = top_k(counts, [F.col("incidents").desc(), F.col("address").asc()], k)
     return ranked.select("ranking", "address", "incidents")
@@ -137,19 +133,19 @@ def top_locations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
 def hour_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = F.col("time_occ")
     hour = ((t - t % 100) / 100).cast("int")
-    return tables.incidents(spark, data_dir).groupBy(hour.alias("hour")).agg(_rows().alias("incidents"))
+    return tables.incidents(spark, data_dir).groupBy(hour.alias("hour")).agg(rows().alias("incidents"))
 
 
 def weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """ISO day of the week (1 = Monday) of the occurrence date."""
     df = with_parsed_dates(tables.incidents(spark, data_dir).select("date_occ"), {"occ": "date_occ"})
-    return df.groupBy((F.weekday("occ") + 1).alias("weekday")).agg(_rows().alias("incidents"))
+    return df.groupBy((F.weekday("occ") + 1).alias("weekday")).agg(rows().alias("incidents"))
 
 
 def crime_code_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per (year, crime code) and the code's share of its year."""
     df = with_parsed_dates(tables.incidents(spark, data_dir).select("date_occ", "crm_cd"), {"occ": "date_occ"})
-    counts = df.groupBy(F.year("occ").alias("year"), "crm_cd").agg(_rows().alias("incidents"))
+    counts = df.groupBy(F.year("occ").alias("year"), "crm_cd").agg(rows().alias("incidents"))
     year_total = F.sum("incidents").over(Window.partitionBy("year"))
     return counts.withColumn("share", F.col("incidents") / year_total)
 
@@ -161,13 +157,13 @@ def location_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     df = tables.incidents(spark, data_dir).where(located("lat", "lon"))
     return df.groupBy(cell("lat").alias("lat_cell"), cell("lon").alias("lon_cell")).agg(
-        _rows().alias("incidents")
+        rows().alias("incidents")
     )
 
 
 def area_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas spelled in more than one way, with the rows of each spelling."""
-    counts = tables.incidents(spark, data_dir).groupBy("area", "area_name").agg(_rows().alias("incidents"))
+    counts = tables.incidents(spark, data_dir).groupBy("area", "area_name").agg(rows().alias("incidents"))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("area"))
     return counts.withColumn("__n", spellings).where(F.col("__n") >= 2).drop("__n")
 
@@ -179,7 +175,7 @@ def default_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         df.groupBy(year_from_chars("date_occ").alias("year"))
         .agg(
-            _rows().alias("incidents"),
+            rows().alias("incidents"),
             count_where(t == 1200).alias("at_noon"),
             count_where(t == 1).alias("at_0001"),
             count_where(t.isNull()).alias("null_time"),
@@ -192,7 +188,7 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per source file and occurrence year; older years in the newer file are late."""
     df = tables.incidents(spark, data_dir)
     counts = df.groupBy("source_file", F.year(parse_date("date_occ")).alias("year")).agg(
-        _rows().alias("incidents")
+        rows().alias("incidents")
     )
     late = F.coalesce(
         (F.col("source_file") == tables.INCIDENT_FILES[1]) & (F.col("year") < 2020), F.lit(False)
@@ -207,7 +203,7 @@ def premises_by_part_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = tables.incidents(spark, data_dir).where(F.col("premis_desc").isNotNull())
     return df.groupBy("premis_desc", part_of_day("time_occ", encoding="hhmm").alias("part_of_day")).agg(
-        _rows().alias("incidents")
+        rows().alias("incidents")
     )
 
 
@@ -222,7 +218,7 @@ def repeat_locations_by_year(spark: SparkSession, data_dir: str, min_years: int
     d = dated.select(collapse_spaces(F.col("location")).alias("address"), F.year("occ").alias("year")).where(
         F.col("address").isNotNull()
     )
-    per_year = d.groupBy("address", "year").agg(_rows().alias("n"))
+    per_year = d.groupBy("address", "year").agg(rows().alias("n"))
     return (
         per_year.groupBy("address")
         .agg(F.count(F.lit(1)).cast("int").alias("years"), F.sum("n").cast("bigint").alias("incidents"),

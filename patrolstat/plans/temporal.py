@@ -12,15 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patrolstat.functions.aggregates import rows
 from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.operators.ranking import top_k_per_group
 from patrolstat.sources import tables
 
 
-def _rows() -> F.Column:
-    return F.count(F.lit(1))
-
-
 def with_occurrence_date(df: DataFrame) -> DataFrame:
     """Rows whose occurrence date reads, with it as ``occ_date``."""
     return with_parsed_dates(df, {"occ_date": "date_occ"})
@@ -29,7 +26,7 @@ def with_occurrence_date(df: DataFrame) -> DataFrame:
 def monthly_counts_of(df: DataFrame) -> DataFrame:
     d = with_occurrence_date(df)
     return d.groupBy(F.year("occ_date").alias("year"), F.month("occ_date").alias("month")).agg(
-        _rows().alias("incidents")
+        rows().alias("incidents")
     )
 
 
@@ -39,13 +36,13 @@ def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     d = with_occurrence_date(tables.incidents(spark, data_dir))
-    return d.groupBy("area", F.year("occ_date").alias("year")).agg(_rows().alias("incidents"))
+    return d.groupBy("area", F.year("occ_date").alias("year")).agg(rows().alias("incidents"))
 
 
 def area_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = with_occurrence_date(tables.incidents(spark, data_dir))
     return d.groupBy("area", F.year("occ_date").alias("year"), F.month("occ_date").alias("month")).agg(
-        _rows().alias("incidents")
+        rows().alias("incidents")
     )
 
 
@@ -64,7 +61,7 @@ def with_delay(df: DataFrame) -> DataFrame:
 def reporting_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     d = with_delay(tables.incidents(spark, data_dir))
     return d.groupBy(F.year("occ_date").alias("year")).agg(
-        _rows().alias("incidents"),
+        rows().alias("incidents"),
         F.avg("delay_days").alias("mean_delay_days"),
         F.max("delay_days").alias("max_delay_days"),
     )
