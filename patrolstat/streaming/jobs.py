@@ -23,6 +23,7 @@ start, wait and return the current result table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,27 +37,41 @@ from patrolstat.session import run_folder
 from patrolstat.sources import lines
 
 
+def _layout(spark: SparkSession, folder: str, name: str) -> tuple[str, dict[str, str]]:
+    """Where table ``name`` lives under ``folder``, as a path and reader options.
+
+    ``<folder>/<name>.parquet`` may be a folder of part files (read as it
+    is), or the table may be single files named ``<name>.parquet`` anywhere
+    under ``folder`` (the top one, and further batches in sub-folders).
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        files = []
+    if files and not all(f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
+        return path, {}
+    return folder, {"pathGlobFilter": f"{name}.parquet", "recursiveFileLookup": "true"}
+
+
 def table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of every file named ``<name>.parquet`` anywhere under ``folder``."""
-    return (
-        spark.read.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true")
-        .parquet(folder)
-    )
+    """Batch read of table ``name`` under ``folder`` in either layout."""
+    path, options = _layout(spark, folder, name)
+    return spark.read.options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over every file named ``<name>.parquet`` under ``folder``.
+    """A file stream over table ``name`` under ``folder``.
 
-    New batches arrive as further ``<name>.parquet`` files in sub-folders;
-    each is picked up once by a later micro-batch.
+    New files are picked up by later micro-batches: part files added to the
+    table's folder, or further ``<name>.parquet`` files in sub-folders.
     """
-    schema = table_files(spark, folder, name).schema
-    reader = spark.readStream.schema(schema)
+    path, options = _layout(spark, folder, name)
+    schema = spark.read.options(**options).parquet(path).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true").parquet(
-        folder
-    )
+    return reader.parquet(path)
 
 
 def _overwrite_sink(path: str):

@@ -110,3 +110,17 @@ def test_scheduled_query_keeps_result_current(spark, sf0001, scratch):
     expected = temporal.monthly_counts(spark, sf0001)
     got = spark.read.parquet(f"{work}/result")
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_folder_of_part_files_streams_and_resumes(spark, sf0001, scratch):
+    """A table written by Spark as a folder of part files; more parts arrive later."""
+    incidents = spark.read.parquet(f"{sf0001}/incidents.parquet")
+    first, rest = incidents.randomSplit([0.5, 0.5], seed=5)
+    src = f"{scratch}/source"
+    first.write.parquet(f"{src}/incidents.parquet")
+    work = f"{scratch}/work"
+    jobs.run_monthly_counts(spark, src, work)
+    rest.write.mode("append").parquet(f"{src}/incidents.parquet")
+    final = jobs.run_monthly_counts(spark, src, work)
+    expected = temporal.monthly_counts(spark, sf0001)
+    assert_same_rows(final.select(*expected.columns).collect(), expected.collect())
