@@ -38,11 +38,18 @@ def record_columns(df: DataFrame) -> list[str]:
 
 
 def dedupe(df: DataFrame) -> DataFrame:
-    """One row per distinct record with its copies and sorted source files."""
+    """One row per distinct record with its copies and sorted source files.
+
+    Rows are first counted per (record, source file) by an ordinary hash
+    aggregation, which spills to disk under memory pressure; only then are
+    the files of each record listed, so a list never holds more entries than
+    there are source files.
+    """
     cols = record_columns(df)
-    return df.groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.sort_array(F.collect_set("source_file")).alias("source_files"),
+    per_file = df.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy(*cols).agg(
+        F.sum("n").cast("bigint").alias("copies"),
+        F.sort_array(F.collect_list("source_file")).alias("source_files"),
     )
 
 
