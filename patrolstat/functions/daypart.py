@@ -3,9 +3,9 @@
 The labels are Morning (05:00-11:59), Afternoon (12:00-16:59), Evening
 (17:00-20:59) and Night (the rest). Bounds are minutes since midnight,
 inclusive. Times are recorded as HHMM integers. ``encoding='minutes'``
-compares the stored value with the minute bounds unchanged (as the original
-street report did, so 0930 counts as minute 930); ``encoding='hhmm'``
-converts HHMM to minutes first.
+compares the stored value with the minute bounds unchanged (the street
+report's long-standing definition, under which 0930 counts as minute 930);
+``encoding='hhmm'`` converts HHMM to minutes first.
 """
 
 from __future__ import annotations

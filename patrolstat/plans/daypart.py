@@ -1,8 +1,9 @@
 """Incidents per part of the day.
 
 The street report keeps premises exactly equal to 'STREET' and labels each
-time. ``encoding='minutes'`` reproduces the original report, which compared
-HHMM times with minute bounds; ``encoding='hhmm'`` converts first.
+time. ``encoding='minutes'`` is the report's long-standing definition, which
+compares the stored HHMM value with minute bounds; ``encoding='hhmm'``
+converts the time to minutes first.
 """
 
 from __future__ import annotations

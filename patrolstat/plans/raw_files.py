@@ -53,8 +53,8 @@ def csv_scan_backslash_escape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident data lines split with a backslash escape instead of doubled quotes.
 
     With this dialect a field such as ``"say ""hi"", ok"`` is cut at its inner
-    comma and the later fields shift, as in the original job that omitted the
-    escape option; the report shows what such a read produces.
+    comma and the later fields shift; the report shows what a reader that
+    leaves out the escape option produces.
     """
     data = lines.data_lines(tables.raw_lines(spark, data_dir), prefix=lines.INCIDENT_PREFIX)
     schema = ", ".join(f"`{n}` STRING" for n in lines.INCIDENT_FIELDS)

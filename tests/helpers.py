@@ -40,10 +40,10 @@ def as_multiset(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same_rows(spark_rows, oracle_rows, digits: int = 6) -> None:
-    a, b = as_multiset(spark_rows, digits), as_multiset(oracle_rows, digits)
+def assert_same_rows(spark_rows, expected_rows, digits: int = 6) -> None:
+    a, b = as_multiset(spark_rows, digits), as_multiset(expected_rows, digits)
     if a != b:
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
-        raise AssertionError(f"rows differ: spark-only {only_a} oracle-only {only_b} "
-                             f"(spark {sum(a.values())} rows, oracle {sum(b.values())} rows)")
+        raise AssertionError(f"rows differ: spark-only {only_a} expected-only {only_b} "
+                             f"(spark {sum(a.values())} rows, expected {sum(b.values())} rows)")
