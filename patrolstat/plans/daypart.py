@@ -32,10 +32,12 @@ def street_daypart(df: DataFrame, *, encoding: str, time_col: str = "time_occ",
 
 
 def street_daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street incidents per part of the day, the stored time compared with minute bounds; largest first."""
     return street_daypart(tables.incidents(spark, data_dir), encoding="minutes")
 
 
 def street_daypart_counts_hhmm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street incidents per part of the day with the time read as HHMM; largest first."""
     return street_daypart(tables.incidents(spark, data_dir), encoding="hhmm")
 
 
@@ -46,6 +48,7 @@ def street_lines(raw: DataFrame) -> DataFrame:
 
 
 def street_daypart_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street incidents per part of the day straight from the raw incident lines, fields by position."""
     return street_daypart(street_lines(tables.raw_lines(spark, data_dir)), encoding="minutes",
                           sort=False)
 

@@ -59,6 +59,7 @@ def distance_by_division_km(incidents: DataFrame, stations: DataFrame) -> DataFr
 
 
 def division_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division: weapon-1 incidents joined to every station of their area and their mean distance in km."""
     return distance_by_division_km(tables.incidents(spark, data_dir), tables.stations(spark, data_dir))
 
 
@@ -154,5 +155,6 @@ def distance_by_division_miles(incident_points: DataFrame, station_rows: DataFra
 
 
 def division_distance_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division from the raw lines: one station per precinct, mean distance in miles, misses in a null group."""
     raw = tables.raw_lines(spark, data_dir)
     return distance_by_division_miles(incident_points_from_lines(raw), stations_from_lines(raw))

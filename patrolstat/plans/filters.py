@@ -18,21 +18,25 @@ PREVIEW_ROWS = 20
 
 
 def street_premises_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose premises text is exactly STREET."""
     df = tables.incidents(spark, data_dir)
     return df.where(F.col("premis_desc") == "STREET").select(*KEYS, "time_occ", "premis_desc")
 
 
 def weapon_prefix_rows(spark: SparkSession, data_dir: str, prefix: str = "1") -> DataFrame:
+    """Rows whose weapon code, written in decimal, starts with ``prefix``."""
     df = tables.incidents(spark, data_dir)
     return df.where(code_starts_with("weapon_used_cd", prefix)).select(*KEYS, "weapon_used_cd")
 
 
 def null_island_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows not placed at (0, 0); rows whose test is unknown are dropped too."""
     df = tables.incidents(spark, data_dir)
     return df.where(not_null_island("lat", "lon")).select(*KEYS, "lat", "lon")
 
 
 def zero_coordinate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose latitude and longitude are both known and non-zero."""
     df = tables.incidents(spark, data_dir)
     return df.where(located("lat", "lon")).select(*KEYS, "lat", "lon")
 

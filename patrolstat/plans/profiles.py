@@ -50,6 +50,7 @@ def premises_normalized_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weapon_use_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area: rows, rows recording a weapon, rows with a code starting with 1, and the weapon share."""
     df = tables.incidents(spark, data_dir)
     return (
         df.groupBy("area")
@@ -70,11 +71,13 @@ def victim_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def victim_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per occurrence year, victim sex and victim descent (null kept as a value)."""
     df = with_parsed_dates(tables.incidents(spark, data_dir), {"occ": "date_occ"})
     return df.groupBy(F.year("occ").alias("year"), "vict_sex", "vict_descent").agg(rows().alias("incidents"))
 
 
 def arrest_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area: rows, adult or juvenile arrests (status AA or JA) and their share."""
     df = tables.incidents(spark, data_dir)
     return (
         df.groupBy("area")
@@ -131,6 +134,7 @@ def top_locations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
 
 
 def hour_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per hour of occurrence (HHMM div 100); a null time is its own row."""
     t = F.col("time_occ")
     hour = ((t - t % 100) / 100).cast("int")
     return tables.incidents(spark, data_dir).groupBy(hour.alias("hour")).agg(rows().alias("incidents"))

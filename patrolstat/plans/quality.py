@@ -118,6 +118,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident column: null values, blank texts and numeric zeros."""
     return column_profile(tables.incidents(spark, data_dir))
 
 
@@ -129,6 +130,7 @@ def date_form(c: F.Column) -> F.Column:
 
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows per written form of the occurrence date."""
     df = tables.incidents(spark, data_dir)
     return df.groupBy(date_form(F.col("date_occ")).alias("form")).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -25,6 +25,7 @@ def parse_incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line that is not a copy of its file's header, stored text kept."""
     return lines.drop_headers(tables.raw_lines(spark, data_dir))
 
 
@@ -73,6 +74,7 @@ def project_positional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed station rows from the raw police-station file."""
     return stations_from_lines(tables.raw_lines(spark, data_dir)).select(
         "line_no", "x", "y", "fid", "division", "location", "prec"
     )

@@ -38,6 +38,7 @@ def stations_last_wins(stations: DataFrame) -> DataFrame:
 
 
 def station_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One station per precinct, the highest fid winning."""
     return stations_last_wins(tables.stations(spark, data_dir)).select("prec", "fid", "division", "x", "y")
 
 

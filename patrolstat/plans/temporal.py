@@ -31,10 +31,12 @@ def monthly_counts_of(df: DataFrame) -> DataFrame:
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per year and month of occurrence; unreadable dates left out."""
     return monthly_counts_of(tables.incidents(spark, data_dir))
 
 
 def yearly_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per area and year of occurrence."""
     d = with_occurrence_date(tables.incidents(spark, data_dir))
     return d.groupBy("area", F.year("occ_date").alias("year")).agg(rows().alias("incidents"))
 
@@ -47,6 +49,7 @@ def area_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_months_by_area(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Three busiest months of each area and year, ties to the earlier month."""
     counts = area_month_counts(spark, data_dir)
     ranked = top_k_per_group(counts, ["area", "year"], [F.col("incidents").desc(), F.col("month").asc()], k)
     return ranked.select("area", "year", "month", "incidents", "ranking")
@@ -59,6 +62,7 @@ def with_delay(df: DataFrame) -> DataFrame:
 
 
 def reporting_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occurrence year: rows, mean and largest days from occurrence to report."""
     d = with_delay(tables.incidents(spark, data_dir))
     return d.groupBy(F.year("occ_date").alias("year")).agg(
         rows().alias("incidents"),
@@ -76,6 +80,7 @@ def late_reports(spark: SparkSession, data_dir: str, min_days: int = 365) -> Dat
 
 
 def year_over_year_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per area and year against the same area's previous year and the relative change."""
     counts = yearly_counts_by_area(spark, data_dir)
     prev_year = Window.partitionBy("area").orderBy("year").rangeBetween(-1, -1)
     prev = F.sum("incidents").over(prev_year)

@@ -73,16 +73,20 @@ def incident_dates_from_lines(raw: DataFrame) -> DataFrame:
 
 
 def top_months_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest three months of each year: integer year and month, one row per rank, ties to the earlier month."""
     return top_months(tables.incidents(spark, data_dir), ties="row_number")
 
 
 def top_months_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months ranking third or better in their year, ties sharing a rank, year and month as written (SQL over a view)."""
     return top_months_sql(spark, tables.incidents(spark, data_dir))
 
 
 def top_months_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row-per-rank busiest months computed from the raw incident CSV lines."""
     return top_months(incident_dates_from_lines(tables.raw_lines(spark, data_dir)), ties="row_number")
 
 
 def top_months_rank_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL RANK form of the busiest months computed from the raw incident CSV lines."""
     return top_months_sql(spark, incident_dates_from_lines(tables.raw_lines(spark, data_dir)))

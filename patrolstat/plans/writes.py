@@ -36,6 +36,7 @@ def rows_per_partition(spark: SparkSession, path: str, schema: T.StructType | No
 
 
 def partitioned_incident_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the incidents partitioned by occurrence year; return rows per partition."""
     path = out or run_folder(spark, "partitioned_incident_write")
     incidents = tables.incidents(spark, data_dir)
     write_by_year(incidents, path)

@@ -34,6 +34,7 @@ def resolve_points(revgeo: DataFrame) -> DataFrame:
 
 
 def revgeo_zip5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct geocoded point with its single five-digit zip code, or null when none or conflicting."""
     return resolve_points(tables.revgeo(spark, data_dir)).select("lat", "lon", "zip5", "n_zip5")
 
 
@@ -44,6 +45,7 @@ def incident_zips(incidents: DataFrame, revgeo: DataFrame, cols: list[str]) -> D
 
 
 def incidents_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per resolved five-digit zip code, matched by exact coordinates."""
     z = incident_zips(tables.incidents(spark, data_dir), tables.revgeo(spark, data_dir), [])
     return z.groupBy("zip5").agg(F.count(F.lit(1)).alias("incidents"))
 
@@ -56,6 +58,7 @@ def income_amounts_of(income: DataFrame) -> DataFrame:
 
 
 def income_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income rows with the money text read as whole dollars and an open-ended flag."""
     return income_amounts_of(tables.income(spark, data_dir))
 
 
@@ -65,6 +68,7 @@ def zip_income(income: DataFrame) -> DataFrame:
 
 
 def zip_income_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every income zip code with its largest readable income and its incident count."""
     counts = incidents_by_zip(spark, data_dir).select(
         F.col("zip5").cast("int").alias("zip_code"), "incidents"
     )

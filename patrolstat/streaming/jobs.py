@@ -193,16 +193,20 @@ def run_division_distance(spark: SparkSession, source: str, work: str, max_files
 
 
 def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts kept by a stream over the incident table, returned once caught up."""
     return run_monthly_counts(spark, data_dir, run_folder(spark, "streaming_monthly_counts"))
 
 
 def streaming_street_daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street lines per part of the day kept by a stream over the raw lines."""
     return run_street_daypart(spark, data_dir, run_folder(spark, "streaming_street_daypart_counts"))
 
 
 def streaming_ingest_incident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed incident rows appended exactly once by a stream over the raw lines."""
     return run_ingest_lines(spark, data_dir, run_folder(spark, "streaming_ingest_incident_lines"))
 
 
 def streaming_division_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The km division report kept by a stream over the incident table."""
     return run_division_distance(spark, data_dir, run_folder(spark, "streaming_division_distance_km"))
