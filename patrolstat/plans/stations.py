@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.functions.aggregates import count_where
-from patrolstat.functions.codes import located
+from patrolstat.functions.codes import code_starts_with, located
+from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.functions.geodesic import distance_km, distance_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
 from patrolstat.operators.nearest import nearest_station
@@ -131,3 +132,22 @@ def distance_histogram_by_division(spark: SparkSession, data_dir: str) -> DataFr
     j = inc.join(st, inc["area"] == st["prec"], "inner")
     bucket = F.least(F.floor(distance_km("lat", "lon", "y", "x")), F.lit(HISTOGRAM_CAP_KM)).cast("int")
     return j.groupBy("division", bucket.alias("km_bucket")).agg(F.count(F.lit(1)).alias("incidents"))
+
+
+def station_workload_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year of occurrence: incidents of its area and the share with a weapon-1 code.
+
+    Stations join their area's incidents (a precinct with two stations counts
+    its incidents for each); years come from the trimmed occurrence date.
+    """
+    inc = with_parsed_dates(
+        tables.incidents(spark, data_dir).select("area", "date_occ", "weapon_used_cd"), {"occ": "date_occ"}
+    )
+    counts = inc.groupBy("area", F.year("occ").alias("year")).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        count_where(code_starts_with("weapon_used_cd", "1")).alias("code_1"),
+    )
+    st = broadcast_if_small(tables.stations(spark, data_dir).select("fid", "prec", "division"))
+    j = counts.join(st, counts["area"] == st["prec"], "inner")
+    return j.select("fid", "prec", "division", "year", "incidents", "code_1",
+                    (F.col("code_1") / F.col("incidents")).alias("code_1_share"))

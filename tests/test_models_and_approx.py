@@ -112,3 +112,18 @@ def test_forecast_on_held_out_months(spark, request, which):
     model_mae = (fc.forecast - fc.incidents).abs().mean()
     mean_mae = (fc["mean"] - fc.incidents).abs().mean()
     assert model_mae <= 1.05 * mean_mae
+
+
+def test_hotspot_places_sit_in_their_nearest_centre(spark, sf001):
+    places = models.hotspot_assignments(spark, sf001).toPandas()
+    inc = incidents(sf001)
+    located = inc[inc.lat.notna() & inc.lon.notna() & (inc.lat != 0) & (inc.lon != 0)]
+    assert places.w.sum() == len(located)
+    assert len(places) == len(located[["lat", "lon"]].drop_duplicates())
+    centres = places.groupby("cluster").apply(
+        lambda g: pd.Series({"lat": np.average(g.lat, weights=g.w), "lon": np.average(g.lon, weights=g.w)}),
+        include_groups=False)
+    pts = places[["lat", "lon"]].to_numpy()
+    c = centres[["lat", "lon"]].to_numpy()
+    nearest = centres.index.to_numpy()[np.argmin(((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)]
+    assert (nearest == places.cluster.to_numpy()).mean() > 0.99
