@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstat.functions.aggregates import rows
+from patrolstat.functions.aggregates import count_where, rows
 from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.operators.ranking import top_k_per_group
 from patrolstat.sources import tables
@@ -98,3 +98,16 @@ def rolling_three_month_by_area(spark: SparkSession, data_dir: str) -> DataFrame
     )
     frame = Window.partitionBy("area").orderBy("__m").rangeBetween(-2, 0)
     return counts.withColumn("rolling_mean", F.sum("incidents").over(frame) / 3.0).drop("__m")
+
+
+def late_report_share_by_area(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    """Per area and occurrence year: rows with both dates readable, and the share reported late.
+
+    A report is late when it comes more than ``min_days`` after the incident.
+    """
+    d = with_delay(tables.incidents(spark, data_dir).select("area", "date_occ", "date_rptd"))
+    return (
+        d.groupBy("area", F.year("occ_date").alias("year"))
+        .agg(rows().alias("incidents"), count_where(F.col("delay_days") > min_days).alias("late"))
+        .withColumn("late_share", F.col("late") / F.col("incidents"))
+    )
