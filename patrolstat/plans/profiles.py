@@ -229,3 +229,21 @@ def repeat_locations_by_year(spark: SparkSession, data_dir: str, min_years: int
              F.min("year").alias("first_year"), F.max("year").alias("last_year"))
         .where(F.col("years") >= min_years)
     )
+
+
+def premises_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per premises text and occurrence year: its share of the year's incidents and the change since the year before.
+
+    Shares count rows with a premises text. Windows run over the aggregated
+    (premises, year) counts, so no raw rows are gathered per premises.
+    """
+    dated = with_parsed_dates(tables.incidents(spark, data_dir).select("premis_desc", "date_occ"), {"occ": "date_occ"})
+    counts = (
+        dated.where(F.col("premis_desc").isNotNull())
+        .groupBy("premis_desc", F.year("occ").alias("year"))
+        .agg(rows().alias("incidents"))
+    )
+    share = F.col("incidents") / F.sum("incidents").over(Window.partitionBy("year"))
+    with_share = counts.withColumn("share", share)
+    prev = F.sum("share").over(Window.partitionBy("premis_desc").orderBy("year").rangeBetween(-1, -1))
+    return with_share.withColumn("prev_share", prev).withColumn("share_change", F.col("share") - F.col("prev_share"))
