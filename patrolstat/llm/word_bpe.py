@@ -24,6 +24,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -121,8 +122,8 @@ class MergeRules:
         return rank < left[2] and rank <= right[2] and rank < NEVER
 
 
-def encode_sorted(words: list[str], rules: MergeRules) -> list[list[int]]:
-    """Token ids of sorted distinct words, visited as the trie of their prefixes, depth first.
+def encode_sorted(words: list[str], rules: MergeRules) -> list[bytes]:
+    """Token ids, as little-endian 32-bit integers, of sorted distinct words, visited as the trie of their prefixes, depth first.
 
     The path from the root holds, for every prefix of the current word, its
     last token and where that token starts. The next word keeps the path of
@@ -154,7 +155,7 @@ def encode_sorted(words: list[str], rules: MergeRules) -> list[list[int]]:
         while at:
             own.append(token[at])
             at = start[at]
-        out.append(own[::-1])
+        out.append(array("i", own[::-1]).tobytes())
         previous = word
     return out
 
@@ -165,7 +166,7 @@ class PieceEncoder:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.special = {t["content"]: array("i", [t["id"]]).tobytes() for t in parsed["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.word = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.rules = MergeRules(parsed)
@@ -182,16 +183,13 @@ class PieceEncoder:
             found = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
         return [w[:-1] + chr(ord(w[-1]) + LAST) for w in found]
 
-    def parts(self, piece: str) -> list[str | int]:
-        """The words of a piece, and the ids of special tokens between them."""
+    def parts(self, piece: str) -> list[str]:
+        """The words of a piece and the special tokens between them."""
         if "<" not in piece:
             return self.words(piece)
-        out: list[str | int] = []
+        out: list[str] = []
         for part in self.marks.split(piece):
-            if part in self.special:
-                out.append(self.special[part])
-            elif part:
-                out += self.words(part)
+            out += [part] if part in self.special else self.words(part) if part else []
         return out
 
     def learn(self, pieces: set[bytes]) -> None:
@@ -199,11 +197,10 @@ class PieceEncoder:
         if len(self.known) > MAX_PIECES:
             self.known.clear()
         new = {piece: self.parts(piece.decode("utf-8", "surrogatepass")) for piece in pieces.difference(self.known)}
-        words = sorted({part for parts in new.values() for part in parts if isinstance(part, str)})
-        ids = dict(zip(words, encode_sorted(words, self.rules)))
+        words = sorted(set(chain.from_iterable(new.values())).difference(self.special))
+        ids = self.special | dict(zip(words, encode_sorted(words, self.rules)))
         for piece, parts in new.items():
-            own = [i for part in parts for i in (ids[part] if isinstance(part, str) else (part,))]
-            self.known[piece] = array("i", own).tobytes()
+            self.known[piece] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[part] for part in parts])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
@@ -245,12 +242,16 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None, slice_rows
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsed = json.loads(definition.value)
-        token = {i: t for t, i in parsed["model"]["vocab"].items()}
-        token |= {t["id"]: t["content"] for t in parsed["added_tokens"]}
+        names = {i: t for t, i in parsed["model"]["vocab"].items()}
+        names |= {t["id"]: t["content"] for t in parsed["added_tokens"]}
+        token = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
         for batch in batches:
             for at in range(0, batch.num_rows, slice_rows):
                 part = batch.slice(at, slice_rows)
-                texts = [" ".join(map(token.__getitem__, ids)) for ids in part.column("ids").to_pylist()]
+                ids = part.column("ids")
+                words = token[ids.flatten().to_numpy()].tolist()
+                ends = np.cumsum(ids.value_lengths().to_numpy()).tolist()
+                texts = [" ".join(words[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=["doc_id", "ids", "decoded"])
 
