@@ -30,7 +30,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.llm.shared_keys import Items, bucket_count, shared_keys
@@ -132,16 +133,17 @@ def write_run(entries: list[tuple[int, bytes, bytes, int, int]]) -> Iterator[tup
             starts.append(start)
             previous = suffix
             at += 1
-        yield (bucket, bytes(shared), bytes(map(len, tails)), b"".join(tails), bytes(map(len, lefts)), b"".join(lefts),
+        yield (bucket, bytes(shared), bytes(map(len, tails)), zstandard.compress(b"".join(tails)), bytes(map(len, lefts)), b"".join(lefts),
                np.array(docs, np.int64).tobytes(), np.array(starts, np.int64).tobytes(), b"")
 
 
 def read_run(row: dict) -> Iterator[tuple[int, bytes, bytes, int, int]]:
     """(bytes shared with the suffix before, suffix, left context, document, first window)."""
     suffix, tail_at, left_at = b"", 0, 0
+    tails = zstandard.decompress(row["tails"])
     docs, starts = np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["starts"], np.int64).tolist()
     for same, tail, left, doc, start in zip(row["shared"], row["tail_sizes"], row["left_sizes"], docs, starts):
-        suffix = suffix[:same] + row["tails"][tail_at : tail_at + tail]
+        suffix = suffix[:same] + tails[tail_at : tail_at + tail]
         yield same, suffix, row["lefts"][left_at : left_at + left], doc, start
         tail_at += tail
         left_at += left
@@ -243,18 +245,32 @@ def merge_bucket(table: pa.Table, width: int) -> pa.Table:
                                                                         pa.array(found[:, 1]))], names=["doc", "spans"])
 
 
+def row_texts(batch: pa.RecordBatch) -> list[str | None]:
+    """The texts in a batch's structs."""
+    rows = batch.column("row")
+    return rows.field(rows.type.get_field_index("text")).to_pylist()
+
+
 def utf8(texts: list[str | None]) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass") for t in texts]
 
 
-def own_id() -> Column:
-    return F.coalesce("doc_id", F.lit(NO_ID)).alias("doc")
+def with_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+    """(doc, row, spans): each document as a struct, and where it repeats earlier text.
+
+    A span packs its start and its size (nine bits). Both joins with the
+    documents take all their columns by the same key, so Spark moves the texts
+    once and reads them twice.
+    """
+    columns = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    rows = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), columns.alias("row"))
+    return rows.join(repeated_spans(rows, width), "doc", "left")
 
 
-def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """(doc, spans): where each document repeats earlier text; a span packs its start and its size (nine bits)."""
-    texts = documents.select(own_id(), "text")
-    buckets = bucket_count(documents.sparkSession)
+def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
+    """(doc, spans) of the documents in ``rows`` (doc, row) that repeat earlier text."""
+    texts = rows.select("doc", F.col("row.text").alias("text"))
+    buckets = bucket_count(rows.sparkSession)
 
     def items(batch: pa.RecordBatch) -> Iterator[Items]:
         ids = batch.column("doc").to_pylist()
@@ -270,7 +286,7 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                for doc, data, places in zip(part.column("doc").to_pylist(), utf8(part.column("text").to_pylist()),
+                for doc, data, places in zip(part.column("doc").to_pylist(), utf8(row_texts(part)),
                                              part.column("anchors").to_pylist()):
                     for place in places:
                         low = place >> 14
@@ -291,7 +307,7 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     found = shared_keys(texts, items).where("detail >= 0").groupBy(F.col("owner").alias("doc")).agg(
         F.collect_set("detail").alias("anchors"))
     ddl = "bucket int, " + ", ".join(f"{name} binary" for name in RUN_COLUMNS) + ", spans binary"
-    merged = texts.join(found, "doc").select("doc", "text", "anchors").mapInArrow(runs, ddl).groupBy("bucket").applyInArrow(
+    merged = rows.join(found, "doc").select("doc", "row", "anchors").mapInArrow(runs, ddl).groupBy("bucket").applyInArrow(
         lambda table: merge_bucket(table, width), "doc long, spans array<long>")
     return merged.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
@@ -337,43 +353,39 @@ def remove_repeated_text(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     Bytes of a character that is cut in two are dropped with it. Null texts
     stay null.
     """
-    row, extra = "_row_of_document", "_repeated_spans"
-    spans = repeated_spans(documents, width)
-    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias(row))
-    joined = whole.withColumn("doc", F.coalesce(f"{row}.doc_id", F.lit(NO_ID))).join(spans, "doc", "left")
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = batch.column("row")
             texts = [text if text is None or not packed else
                      without(text.encode("utf-8", "surrogatepass"), joined_spans(packed)).decode("utf-8", "ignore")
-                     for text, packed in zip(batch.column("text").to_pylist(), batch.column(extra).to_pylist())]
-            names = [n for n in batch.schema.names if n != extra]
+                     for text, packed in zip(row_texts(batch), batch.column("spans").to_pylist())]
+            names = [f.name for f in rows.type]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names=names)
+                [pa.array(texts, pa.string()) if n == "text" else rows.field(i) for i, n in enumerate(names)],
+                names=names)
 
-    return joined.select(f"{row}.*", F.col("spans").alias(extra)).mapInArrow(cut, documents.schema)
+    return with_spans(documents, width).select("row", "spans").mapInArrow(cut, documents.schema)
 
 
 def repeat_digests(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document: bytes, bytes and passages removed, and the SHA-256 of what is left."""
-    joined = documents.select("doc_id", "text", own_id()).join(repeated_spans(documents, width), "doc", "left")
-
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            digests = []
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                for data, packed in zip(utf8(part.column("text").to_pylist()), part.column("spans").to_pylist()):
+                for data, packed in zip(utf8(row_texts(part)), part.column("spans").to_pylist()):
                     spans = joined_spans(packed)
                     left = without(data, spans)
-                    rows.append((len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest()))
-            columns = list(zip(*rows)) or [[], [], [], []]
+                    digests.append((len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest()))
+            columns = list(zip(*digests)) or [[], [], [], []]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+            rows = batch.column("row")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, kind) for c, kind in zip(columns, kinds))],
+                [rows.field(rows.type.get_field_index("doc_id")), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return joined.select("doc_id", "text", "spans").mapInArrow(
+    return with_spans(documents.select("doc_id", "text"), width).select("row", "spans").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
