@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Digits with an optional sign, point and exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def collapse_spaces(c: Column) -> Column:
     """Trim outer white space and turn each inner run into one space."""
     return F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " ")
@@ -31,3 +35,9 @@ def money_whole(c: Column) -> Column:
 def open_ended(c: Column) -> Column:
     """True when the money text ends in '+', null when it does not read."""
     return F.when(money_whole(c).isNotNull(), c.endswith("+"))
+
+
+def plain_double(c: Column) -> Column:
+    """Trimmed decimal text as a double; anything else, such as '12D' or 'NaN', is null."""
+    text = F.trim(c)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))

@@ -8,11 +8,11 @@ converts the time to minutes first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.functions.codes import code_starts_with
-from patrolstat.functions.dates import trimmed_int
+from patrolstat.functions.dates import trimmed_int, with_parsed_dates
 from patrolstat.functions.daypart import part_of_day
 from patrolstat.sources import lines, tables
 
@@ -79,3 +79,26 @@ def weapon_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("c1").cast("bigint").alias("code_1"),
         )
     )
+
+
+def area_daypart_shift(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """Per area and part of the day (HHMM times), its share of the first and last ``years`` years and the change.
+
+    One pass counts incidents per area, part and year; the rest works on
+    those few rows. Rows without a readable date are left out.
+    """
+    dated = with_parsed_dates(tables.incidents(spark, data_dir).select("area", "time_occ", "date_occ"),
+                              {"day": "date_occ"})
+    counts = dated.groupBy("area", part_of_day("time_occ", encoding="hhmm").alias("part_of_day"),
+                           F.year("day").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    everything, area = Window.partitionBy(), Window.partitionBy("area")
+    in_first = F.col("year") < F.min("year").over(everything) + years
+    in_last = F.col("year") > F.max("year").over(everything) - years
+    marked = counts.select("area", "part_of_day", F.when(in_first, F.col("n")).otherwise(0).alias("first"),
+                           F.when(in_last, F.col("n")).otherwise(0).alias("last"))
+    sums = marked.groupBy("area", "part_of_day").agg(F.sum("first").alias("first_incidents"),
+                                                     F.sum("last").alias("last_incidents"))
+    shares = {f"{p}_share": F.try_divide(F.col(f"{p}_incidents"), F.sum(f"{p}_incidents").over(area))
+              for p in ("first", "last")}
+    return sums.withColumns(shares).where("first_incidents + last_incidents > 0").withColumn(
+        "change", F.col("last_share") - F.col("first_share"))

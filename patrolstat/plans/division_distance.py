@@ -23,6 +23,8 @@ from patrolstat.functions.dates import trimmed_int, year_from_chars
 from patrolstat.functions.daypart import part_of_day
 from patrolstat.functions.geodesic import with_geodesic_km, with_geodesic_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
+from patrolstat.functions.text import plain_double
+from patrolstat.session import stored
 from patrolstat.sources import lines, tables
 
 WEAPON_PREFIX = "1"
@@ -96,12 +98,13 @@ def approx_median_distance_by_division(spark: SparkSession, data_dir: str,
     """
     d = joined_distances_km(tables.incidents(spark, data_dir), tables.stations(spark, data_dir))
     return (
-        d.where(F.col("division").isNotNull() & F.col("distance").isNotNull())
+        d.where(F.col("division").isNotNull())
         .groupBy(F.col("division").alias("DIVISION"))
         .agg(
             F.percentile_approx("distance", 0.5, accuracy).alias("median_km"),
-            F.count(F.lit(1)).alias("n"),
+            F.count("distance").alias("n"),
         )
+        .where(F.col("n") > 0)
     )
 
 
@@ -111,8 +114,8 @@ def incident_points_from_lines(raw: DataFrame) -> DataFrame:
     return f.select(
         trimmed_int(F.col("area")).alias("area"),
         F.col("weapon_used_cd").alias("weapon_text"),
-        F.trim("lat").try_cast("double").alias("lat"),
-        F.trim("lon").try_cast("double").alias("lon"),
+        plain_double(F.col("lat")).alias("lat"),
+        plain_double(F.col("lon")).alias("lon"),
     )
 
 
@@ -121,8 +124,8 @@ def stations_from_lines(raw: DataFrame) -> DataFrame:
     f = lines.station_fields(raw)
     return f.select(
         "line_no",
-        F.trim("x").try_cast("double").alias("x"),
-        F.trim("y").try_cast("double").alias("y"),
+        plain_double(F.col("x")).alias("x"),
+        plain_double(F.col("y")).alias("y"),
         trimmed_int(F.col("fid")).alias("fid"),
         "division",
         "location",
@@ -157,4 +160,5 @@ def distance_by_division_miles(incident_points: DataFrame, station_rows: DataFra
 def division_distance_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per division from the raw lines: one station per precinct, mean distance in miles, misses in a null group."""
     raw = tables.raw_lines(spark, data_dir)
-    return distance_by_division_miles(incident_points_from_lines(raw), stations_from_lines(raw))
+    stations = stored(stations_from_lines(raw.where(F.col("file_name") == lines.STATION_FILE)), "station_lines")
+    return distance_by_division_miles(incident_points_from_lines(raw), stations)

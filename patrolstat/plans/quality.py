@@ -46,7 +46,8 @@ def dedupe(df: DataFrame) -> DataFrame:
     there are source files.
     """
     cols = record_columns(df)
-    per_file = df.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    # Copies of a record share its report number: one shuffle by it serves both aggregations.
+    per_file = df.repartition("dr_no").groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
     return per_file.groupBy(*cols).agg(
         F.sum("n").cast("bigint").alias("copies"),
         F.sort_array(F.collect_list("source_file")).alias("source_files"),
@@ -69,7 +70,7 @@ def duplicate_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = tables.incidents(spark, data_dir)
     cols = record_columns(df)
-    versions = df.groupBy(*cols).agg(
+    versions = df.repartition("dr_no").groupBy(*cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("source_file").alias("f_lo"),
         F.max("source_file").alias("f_hi"),
@@ -172,17 +173,16 @@ def with_reasons(df: DataFrame) -> DataFrame:
 def validate_incidents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Split rows into a clean table and a quarantine table with reasons.
 
-    One pass writes both: they are the ``outcome=clean`` and
-    ``outcome=quarantine`` partitions of one checked dataset. Returns the
-    quarantined rows.
+    ``clean`` holds the rows without reasons, with the incidents' own columns;
+    ``quarantine`` the others with their reasons. Returns the quarantined rows.
     """
     path = out or run_folder(spark, "validate_incidents")
-    checked = with_reasons(tables.incidents(spark, data_dir)).withColumn(
-        "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
-    )
-    checked.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    written = spark.read.schema(checked.schema).parquet(path)
-    return written.where(F.col("outcome") == "quarantine").select("dr_no", "source_file", "status", "reasons")
+    checked = with_reasons(tables.incidents(spark, data_dir))
+    sound = F.size("reasons") == 0
+    checked.where(sound).drop("reasons").write.mode("errorifexists").parquet(f"{path}/clean")
+    checked.where(~sound).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    written = spark.read.schema(checked.schema).parquet(f"{path}/quarantine")
+    return written.select("dr_no", "source_file", "status", "reasons")
 
 
 def approx_distinct_reports_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patrolstat.functions.aggregates import count_where
 from patrolstat.functions.dates import trimmed_int
 from patrolstat.plans.division_distance import stations_from_lines
+from patrolstat.functions.text import plain_double
 from patrolstat.sources import lines, tables
 
 BACKSLASH_DIALECT = {k: v for k, v in lines.CSV_DIALECT.items() if k != "escape"} | {"escape": "\\"}
@@ -32,7 +33,8 @@ def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_incident_lines(fields: DataFrame, with_status: bool = True) -> DataFrame:
     """Typed columns from the text fields of incident lines."""
     def num(name: str, kind: str) -> F.Column:
-        return F.trim(F.col(name)).try_cast(kind).alias(name)
+        text = F.col(name)
+        return (plain_double(text) if kind == "double" else F.trim(text).try_cast(kind)).alias(name)
 
     cols = [
         "file_name", "line_no", num("dr_no", "bigint"), "date_occ", trimmed_int(F.col("time_occ")).alias("time_occ"),
@@ -69,7 +71,7 @@ def project_positional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     f = lines.parsed_lines(tables.raw_lines(spark, data_dir), names, prefix=lines.INCIDENT_PREFIX)
     return f.select(
         "file_name", "line_no", F.col("f4").alias("area"), F.col("f14").alias("field_14"),
-        F.trim("f26").try_cast("double").alias("lat"), F.trim("f27").try_cast("double").alias("lon"),
+        plain_double(F.col("f26")).alias("lat"), plain_double(F.col("f27")).alias("lon"),
     )
 
 
@@ -86,7 +88,7 @@ def raw_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text")
     is_empty = ~F.col("is_header") & (text == "")
     is_data = ~F.col("is_header") & (text != "")
-    short = is_data & (lines.field_count(text) < lines.field_count(F.col("header")))
+    short = is_data & (lines.field_count(text) < F.col("header_fields"))
 
     return flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

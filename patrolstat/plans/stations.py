@@ -19,7 +19,7 @@ from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.functions.geodesic import distance_km, distance_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
 from patrolstat.operators.nearest import nearest_station
-from patrolstat.session import run_folder
+from patrolstat.session import run_folder, stored
 from patrolstat.sources import tables
 
 INCIDENT_KEYS = ("dr_no", "source_file", "status")
@@ -70,7 +70,8 @@ def nearest_station_within_area(spark: SparkSession, data_dir: str) -> DataFrame
     best = cand.groupBy("area", "lat", "lon").agg(
         F.min_by(F.struct("fid", "division", "distance_km"), order).alias("b")
     ).where(F.col("b").isNotNull())
-    best = broadcast_if_small(best.select("area", "lat", "lon", "b.fid", "b.division", "b.distance_km"))
+    best = stored(best.select("area", "lat", "lon", "b.fid", "b.division", "b.distance_km"), "nearest_within_area")
+    best = broadcast_if_small(best)
     return inc.join(best, ["area", "lat", "lon"], "inner").select(
         *INCIDENT_KEYS, "area", "fid", "division", "distance_km"
     )

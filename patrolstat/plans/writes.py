@@ -20,7 +20,7 @@ def write_by_year(df: DataFrame, path: str) -> None:
     """
     with_year = df.withColumn("year", F.year(parse_date("date_occ")))
     (
-        with_year.write.mode("overwrite")
+        with_year.hint("rebalance", "year").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(path)

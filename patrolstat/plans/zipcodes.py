@@ -17,6 +17,7 @@ from patrolstat.functions.codes import located
 from patrolstat.functions.dates import parse_date
 from patrolstat.functions.text import money_whole, open_ended, zip5
 from patrolstat.operators.lookup import broadcast_if_small
+from patrolstat.session import stored
 from patrolstat.sources import tables
 
 EXTREME_ZIPS = 3
@@ -85,9 +86,10 @@ def descent_by_income_extremes(spark: SparkSession, data_dir: str, year: int = 2
     inc = inc.where(
         (F.year(parse_date("date_occ")) == year) & F.col("vict_descent").isNotNull()
     )
-    rows = incident_zips(inc, tables.revgeo(spark, data_dir), ["vict_descent"]).withColumn(
-        "zip_code", F.col("zip5").cast("int")
-    )
+    rows = stored(
+        incident_zips(inc, tables.revgeo(spark, data_dir), ["vict_descent"])
+        .groupBy(F.col("zip5").cast("int").alias("zip_code"), "vict_descent")
+        .agg(F.count(F.lit(1)).alias("n")), "descent_by_zip")
     incomes = broadcast_if_small(zip_income(tables.income(spark, data_dir)).where(F.col("median_income").isNotNull()))
     zips = rows.select("zip_code").distinct().join(incomes, "zip_code", "inner")
     high_rank = F.row_number().over(Window.orderBy(F.col("median_income").desc(), F.col("zip_code").asc()))
@@ -99,7 +101,7 @@ def descent_by_income_extremes(spark: SparkSession, data_dir: str, year: int = 2
     return (
         rows.join(broadcast_if_small(groups), "zip_code", "inner")
         .groupBy("income_group", "vict_descent")
-        .agg(F.count(F.lit(1)).alias("victims"))
+        .agg(F.sum("n").alias("victims"))
     )
 
 

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.sources.ingest import DatasetNameCollision, dataset_name
+from patrolstat.sources.ingest import KINDS, DatasetNameCollision, dataset_name, refuse_existing, type_rank
 from patrolstat.sources.lines import INCIDENT_FIELDS
 
 DOUBLED_QUOTE = '"'
@@ -28,16 +28,29 @@ BACKSLASH = "\\"
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], *, infer: bool = False,
              schema: str | None = None, escape: str = DOUBLED_QUOTE) -> DataFrame:
-    """Read CSV files with a header; all columns text unless ``infer`` or ``schema``."""
+    """Read CSV files with a header, without the copies of it further down.
+
+    All columns are text unless ``infer`` or ``schema`` is given. ``infer``
+    gives each column the narrowest of int, long, double and text that holds
+    all its values.
+    """
     reader = (
         spark.read.option("header", "true").option("quote", '"').option("escape", escape)
         .option("multiLine", "false").option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )
+    paths = list(paths) if not isinstance(paths, str) else paths
     if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+        return reader.schema(schema).csv(paths)
+    text = reader.csv(paths)
+    is_header = reduce(lambda a, b: a & b, [F.col(f"`{c}`").eqNullSafe(c) for c in text.columns[:-1] or text.columns],
+                       F.lit(bool(text.columns)))
+    text = text.where(~is_header)
+    if not infer or not text.columns:
+        return text
+    ranks = text.agg(*[F.max(type_rank(F.col(f"`{c}`"))) for c in text.columns]).first()
+    kinds = ["string" if rank is None else KINDS[rank] for rank in ranks]
+    return text.select(*[F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in zip(text.columns, kinds)])
 
 
 def union_by_position(frames: Sequence[DataFrame]) -> DataFrame:
@@ -94,6 +107,8 @@ def convert_csv_files_to_parquet(spark: SparkSession, paths: Sequence[str], out_
     clashes = {d: ps for d, ps in names.items() if len(ps) > 1}
     if clashes:
         raise DatasetNameCollision(f"files share a dataset name: {clashes}")
+    if mode == "errorifexists":
+        refuse_existing(spark, [f"{out_dir.rstrip('/')}/{d}.parquet" for d in names])
     report = [spark.createDataFrame([], "dataset string, file_name string, rows bigint, columns int")]
     for dataset, (path,) in sorted(names.items()):
         target = f"{out_dir.rstrip('/')}/{dataset}.parquet"

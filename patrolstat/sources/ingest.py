@@ -16,14 +16,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.session import run_folder
+from patrolstat.functions.text import plain_double
+from patrolstat.session import path_exists, run_folder
 from patrolstat.sources import lines, tables
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 REPORT_SCHEMA = "dataset string, file_name string, rows bigint, columns int"
+KINDS = ("int", "bigint", "double", "string")
 WRITE_THREADS = 8
 MODES = ("errorifexists", "overwrite")
 
@@ -33,8 +35,15 @@ class DatasetNameCollision(ValueError):
 
 
 def dataset_name(file_name: str) -> str:
-    """The file name up to its first dot (``a.v1.csv`` gives ``a``)."""
-    return file_name.split("/")[-1].split(".")[0]
+    """The file name up to its first dot (``a.v1.csv`` and a partition folder ``file=a.v1.csv`` give ``a``)."""
+    return file_name.split("/")[-1].split("=")[-1].split(".")[0]
+
+
+def refuse_existing(spark: SparkSession, targets: list[str]) -> None:
+    """Fail before anything is written when a target is there already."""
+    there = [t for t in targets if path_exists(spark, t)]
+    if there:
+        raise FileExistsError(f"targets exist already: {there}")
 
 
 def _unique(names: list[str]) -> list[str]:
@@ -55,24 +64,19 @@ def _headers(raw: DataFrame) -> dict[str, list[str]]:
     return out
 
 
-def _infer_types(staged: DataFrame, width: int) -> dict[tuple[str, int], str]:
-    """Per (file, field): 'int', 'bigint', 'double' or 'string', in one aggregation."""
-    cells = staged.select(
-        "file_name", F.posexplode(F.array(*[F.col(f"v{i}") for i in range(width)])).alias("pos", "v")
-    ).where(F.col("v").isNotNull())
-    v = F.col("v")
-    is_int_text = v.rlike(INT_TEXT)
-    flags = cells.groupBy("file_name", "pos").agg(
-        F.bool_and(is_int_text & v.try_cast("int").isNotNull()).alias("all_int"),
-        F.bool_and(is_int_text & v.try_cast("bigint").isNotNull()).alias("all_long"),
-        F.bool_and(v.try_cast("double").isNotNull()).alias("all_double"),
+def type_rank(v: Column) -> Column:
+    """Place in KINDS of the narrowest type that holds a text; null for null."""
+    whole = v.rlike(INT_TEXT)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("int")).when(whole & v.try_cast("int").isNotNull(), 0)
+        .when(whole & v.try_cast("bigint").isNotNull(), 1).when(plain_double(v).isNotNull(), 2).otherwise(3)
     )
-    kinds = {}
-    for r in flags.collect():
-        kinds[(r.file_name, r.pos)] = (
-            "int" if r.all_int else "bigint" if r.all_long else "double" if r.all_double else "string"
-        )
-    return kinds
+
+
+def _infer_types(staged: DataFrame, width: int) -> dict[tuple[str, int], str]:
+    """Per (file, field): 'int', 'bigint', 'double' or 'string', the widest type of each column in one aggregation."""
+    widest = staged.groupBy("file_name").agg(*[F.max(type_rank(F.col(f"v{i}"))).alias(f"v{i}") for i in range(width)])
+    return {(r.file_name, i): KINDS[r[f"v{i}"]] for r in widest.collect() for i in range(width) if r[f"v{i}"] is not None}
 
 
 def convert_lines_to_parquet(spark: SparkSession, raw: DataFrame, out_dir: str,
@@ -95,18 +99,20 @@ def convert_lines_to_parquet(spark: SparkSession, raw: DataFrame, out_dir: str,
     if not headers:
         return spark.createDataFrame([], REPORT_SCHEMA)
 
+    if mode == "errorifexists":
+        refuse_existing(spark, [f"{out_dir.rstrip('/')}/{d}.parquet" for d in by_dataset])
     width = max((len(h) for h in headers.values()), default=0)
     stage_dir = run_folder(spark, "ingest_stage")
     data = lines.data_lines(raw)
     fields = lines.split_fields(F.col("text"), [f"v{i}" for i in range(width)])
     data.select("file_name", fields.alias("f")).select(
         "file_name", *[F.col(f"f.v{i}").alias(f"v{i}") for i in range(width)]
-    ).write.partitionBy("file_name").parquet(stage_dir)
+    ).hint("rebalance", "file_name").write.partitionBy("file_name").parquet(stage_dir)
     stage_schema = ", ".join([f"v{i} STRING" for i in range(width)] + ["file_name STRING"])
     staged = spark.read.schema(stage_schema).parquet(stage_dir)
     kinds = _infer_types(staged, width)
 
-    def write_one(file_name: str) -> tuple[str, str, str, int]:
+    def write_one(file_name: str) -> tuple[str, str, int, int]:
         names = headers[file_name]
         dataset = dataset_name(file_name)
         part = staged.where(F.col("file_name") == file_name)
@@ -117,20 +123,14 @@ def convert_lines_to_parquet(spark: SparkSession, raw: DataFrame, out_dir: str,
             cols.append((value if kind == "string" else value.try_cast(kind)).alias(name))
         target = f"{out_dir.rstrip('/')}/{dataset}.parquet"
         part.select(*cols).write.mode(mode).parquet(target)
-        return dataset, file_name, target, len(names)
+        return dataset, file_name, spark.read.parquet(target).count(), len(names)
 
     # Each file's write is its own Spark job; submitting them from a few
     # threads lets small files share the cluster instead of queueing.
     with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(headers)))) as pool:
         written = list(pool.map(write_one, sorted(headers)))
 
-    meta = spark.createDataFrame(
-        [(d, f, n) for d, f, _, n in written], "dataset string, file_name string, columns int"
-    )
-    rows = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    return meta.join(rows, "file_name", "left").select(
-        "dataset", "file_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "columns"
-    )
+    return spark.createDataFrame(written, REPORT_SCHEMA)
 
 
 def ingest_csv_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,8 +28,9 @@ CSV_DIALECT = {
     "mode": "PERMISSIVE",
 }
 
-# A CSV field: quoted (doubled quotes inside, possibly never closed) or bare.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*+(?:"|$)|[^,]*+)'
+# A comma and the CSV field after it: quoted (doubled quotes inside, possibly never closed) or bare.
+# Lines get a comma in front, so that no match is empty and none is skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*+(?:"|$)|[^,]*+)'
 
 # Column names of the 28 fields of an incident file, in file order.
 INCIDENT_FIELDS = (
@@ -57,10 +58,9 @@ def strip_cr(line: Column) -> Column:
 
 
 def file_headers(raw: DataFrame) -> DataFrame:
-    """``file_name, header``: each file's line 0 without its carriage return."""
-    return raw.where(F.col("line_no") == 0).select(
-        "file_name", strip_cr(F.col("line")).alias("header")
-    ).dropDuplicates(["file_name"])
+    """``file_name, header, header_fields``: each file's line 0 without its carriage return, and its field count."""
+    heads = raw.where(F.col("line_no") == 0).select("file_name", strip_cr(F.col("line")).alias("header"))
+    return heads.dropDuplicates(["file_name"]).withColumn("header_fields", field_count(F.col("header")))
 
 
 def with_header_flags(raw: DataFrame) -> DataFrame:
@@ -117,12 +117,16 @@ def split_all(text: Column) -> Column:
         inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"?$', 1)
         return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), unquote)
+    return F.transform(_fields(text), unquote)
 
 
 def field_count(text: Column) -> Column:
     """Number of CSV fields in a line (an empty line has none)."""
-    return F.size(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1))
+    return F.when(text == "", 0).otherwise(F.size(_fields(text)))
+
+
+def _fields(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def parsed_lines(raw: DataFrame, names: Sequence[str], prefix: str | None = None,

@@ -33,7 +33,7 @@ from patrolstat.functions.dates import parse_date, trimmed_int
 from patrolstat.operators.lookup import broadcast_if_small
 from patrolstat.plans.division_distance import distance_by_division_km
 from patrolstat.plans.raw_files import typed_incident_lines
-from patrolstat.session import run_folder
+from patrolstat.session import path_exists, run_folder
 from patrolstat.sources import lines
 
 
@@ -149,16 +149,37 @@ def start_street_daypart(spark: SparkSession, source: str, work: str, max_files:
                                     f"{work}/checkpoint", every)
 
 
+def ingest_batch(batch: DataFrame, epoch: int, work: str) -> None:
+    """Add one micro-batch of raw lines to the table under ``work``.
+
+    Lines whose file has not sent its line 0 yet wait in ``pending`` and are
+    tried again with the next batch. Every folder is named by the batch, so a
+    batch that runs again replaces what it wrote.
+    """
+    spark = batch.sparkSession
+    raw = batch.select("file_name", "line_no", "line")
+    heads = lines.file_headers(raw)
+    heads.write.mode("overwrite").parquet(f"{work}/headers/batch={epoch}")
+    if epoch:
+        raw = raw.unionByName(spark.read.schema(raw.schema).parquet(f"{work}/pending/batch={epoch - 1}"))
+    known = spark.read.schema(f"{_ddl(heads)}, batch long").parquet(f"{work}/headers").where(F.col("batch") <= epoch)
+    known = known.drop("batch").dropDuplicates(["file_name"])
+    typed = typed_lines_stream(raw.join(known.select("file_name"), "file_name", "left_semi"), known)
+    typed.write.mode("overwrite").parquet(f"{work}/table/batch={epoch}")
+    waiting = raw.join(known.select("file_name"), "file_name", "left_anti").select("file_name", "line_no", "line")
+    waiting.write.mode("overwrite").parquet(f"{work}/pending/batch={epoch}")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+
+
 def start_ingest_lines(spark: SparkSession, source: str, work: str, max_files: int | None = None,
                        every: str | None = None) -> StreamingQuery:
-    """Typed rows of arriving lines appended to ``<work>/table``, each line exactly once."""
-    raw = stream_table(spark, source, "raw_lines", max_files)
-    headers = lines.file_headers(table_files(spark, source, "raw_lines"))
-    writer = (
-        typed_lines_stream(raw, headers).writeStream.format("parquet")
-        .option("path", f"{work}/table").option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("append")
-    )
+    """Typed rows of arriving lines added to ``<work>/table``, each data line exactly once, in any order of arrival."""
+    writer = stream_table(spark, source, "raw_lines", max_files).writeStream.foreachBatch(
+        lambda batch, epoch: ingest_batch(batch, epoch, work)
+    ).option("checkpointLocation", f"{work}/checkpoint")
     return _trigger(writer, every).start()
 
 
@@ -184,7 +205,11 @@ def run_street_daypart(spark: SparkSession, source: str, work: str, max_files: i
 def run_ingest_lines(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Append typed rows of newly arrived lines to a Parquet table, exactly once."""
     start_ingest_lines(spark, source, work, max_files).awaitTermination()
-    return spark.read.parquet(f"{work}/table")
+    empty = spark.createDataFrame([], "file_name string, line_no long, line string")
+    schema = _ddl(typed_lines_stream(empty, lines.file_headers(empty)))
+    if not path_exists(spark, f"{work}/table"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch long").parquet(f"{work}/table").drop("batch")
 
 
 def run_division_distance(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:

@@ -86,10 +86,11 @@ def test_partitioned_write_replaces_partitions_on_rerun(spark, sf0001, scratch):
 def test_validate_writes_clean_and_quarantine(spark, sf0001, scratch):
     path = f"{scratch}/checked"
     bad = quality.validate_incidents(spark, sf0001, path)
-    clean = spark.read.parquet(f"{path}/outcome=clean")
+    clean = spark.read.parquet(f"{path}/clean")
     total = spark.read.parquet(f"{sf0001}/incidents.parquet").count()
     assert bad.count() + clean.count() == total
-    assert all(len(r.reasons) == 0 for r in clean.select("reasons").collect())
+    assert clean.columns == spark.read.parquet(f"{sf0001}/incidents.parquet").columns
+    assert all(r.reasons for r in bad.collect())
     assert all(r.reasons == sorted(set(r.reasons)) and r.reasons for r in bad.collect())
 
 
