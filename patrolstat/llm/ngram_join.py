@@ -1,9 +1,9 @@
-"""Exact Jaccard join of documents on their word n-grams, by traversing prefix trees.
+"""Jaccard join of documents on their word n-grams, by traversing prefix trees.
 
-1. Candidates. Each document's n-gram hashes are cut by value into so many
-   parts that two sets similar enough must agree on a whole part. Documents
-   that share no part with another are done; the others form clusters, and no
-   similar pair lies outside one. Equal sets are merged here.
+1. Candidates. Each document's n-gram hashes are split into small parts, in so
+   many ways that two sets similar enough agree on a whole part but for a
+   chance below one in a million. Documents that share no part with another
+   are done; the others form clusters. Equal sets are merged here.
 2. Join. Within a cluster the sets, ordered by how common their n-grams are
    there, go into a prefix tree one after the other. Each set first walks the
    tree: overlaps with a shared prefix are counted once for all sets below it,
@@ -38,6 +38,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MAX_WORDS = 1_000_000
 BLOCK_SETS = 4096
+MISSED = 1e-6
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
 
@@ -77,34 +78,41 @@ class Similarity:
     def links(self, shared: int, sizes: int) -> bool:
         return 100 * shared >= self.percent * (sizes - shared)
 
-    def parts(self, size: int) -> Iterator[tuple[int, int]]:
-        """(level, number of parts) for which a set of this size makes keys.
+    def parts(self, size: int) -> Iterator[tuple[int, int, int, int]]:
+        """(level, parts of a set, parts used of them, rounds) for which a set of this size makes keys.
 
         Levels are size ranges that grow by the ratio two linked sets can
-        differ by, so linked sets share a level or are neighbours. At most
-        (a + b) (100 - percent) / (100 + percent) elements lie in only one of
-        two linked sets; with one part more, one part is untouched.
+        differ by, so linked sets share a level or are neighbours. Parts are
+        large enough that sets which only share a passage seldom agree on one,
+        and so many are tried, in rounds that split anew, that a linked pair
+        agrees on none with a chance below ``MISSED``.
         """
         if self.percent >= 100:
-            yield 0, 1
             return
-        ratio = 100 / self.percent * 1.0001
+        ratio, least = 100 / self.percent * 1.0001, self.percent / 100
+        part = 2 + 0.9 / (1 - least)
+        tried = math.log(MISSED) / math.log(1 - least ** (part * ratio * (1 + least) / 2 * ratio))
         level = int(math.log(size) / math.log(ratio))
         for own in (level, level - 1):
-            most = ratio ** (own + 1) * (1 + 100 / self.percent) * (100 - self.percent) / (100 + self.percent)
-            yield own, int(most * 1.0001) + 1
+            parts = max(2, round(ratio**own / part))
+            rounds = math.ceil(tried / parts)
+            yield own, parts, min(parts, math.ceil(tried)), rounds
 
 
 def part_keys(grams: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Keys of all parts of a set, even numbers; equal keys mean equal parts."""
-    sums = np.append(np.uint64(0), np.cumsum(mixed(grams)))
-    out = []
-    for level, parts in similarity.parts(len(grams)):
-        edges = (np.arange(parts + 1) * (2.0**64 / parts)).clip(0, 2.0**64 - 2048).astype(np.uint64)
-        cuts = np.searchsorted(grams, edges)
-        cuts[-1] = len(grams)
-        salt = np.arange(parts, dtype=np.uint64) + np.uint64((level + 2) << 32)
-        out.append(mixed(mixed(salt) + sums[cuts[1:]] - sums[cuts[:-1]]))
+    """Keys of parts of a set, even numbers; equal keys mean equal parts."""
+    out = [np.zeros(0, np.uint64)]
+    smallest = 3 if len(grams) >= 16 else 1
+    for level, parts, used, rounds in similarity.parts(len(grams)):
+        turns = np.arange(rounds, dtype=np.uint64)
+        salts = mixed(turns + np.uint64((level + 2) << 40))
+        values = np.sort(mixed(grams ^ salts[:, None]), axis=1)
+        # Sorted values lie part by part, round after round; sums of a part are differences of running sums.
+        own = ((values >> SHIFT) * np.uint64(parts) >> SHIFT) + turns[:, None] * np.uint64(parts)
+        counts = np.bincount(own.ravel().astype(np.int64), minlength=rounds * parts)
+        sums = np.append(np.uint64(0), np.cumsum(mixed(values.ravel())))[np.append(0, np.cumsum(counts))]
+        keys = mixed((sums[1:] - sums[:-1]).reshape(rounds, parts) + salts[:, None])
+        out.append(keys[:, :used][counts.reshape(rounds, parts)[:, :used] >= smallest])
     return np.concatenate(out) & ~np.uint64(1)
 
 
