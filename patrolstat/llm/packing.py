@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -35,7 +36,7 @@ FILE = "byte_bpe_50k.json"
 LENGTH = 1024
 END_TOKEN = 0
 MAX_PIECES = 600_000
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space and what follows it up to the next white space: no token reaches over the end of one.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
@@ -45,6 +46,8 @@ class PieceIds(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        # Spark already runs a task on every core; more threads in each only cost time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -53,8 +56,8 @@ class PieceIds(dict):
         if len(self) > MAX_PIECES:
             self.clear()
         new = list(pieces.difference(self))
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, "<i4").tobytes()
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[piece] = array("i", found.ids).tobytes()
         end = np.array([END_TOKEN], "<i4").tobytes()
         return [b"".join(map(self.__getitem__, row)) + end for row in split]
 
