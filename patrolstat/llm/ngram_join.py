@@ -1,9 +1,10 @@
 """Jaccard join of documents on their word n-grams, by traversing prefix trees.
 
-1. Candidates. Each document's n-gram hashes are split into small parts, in so
-   many ways that two sets similar enough agree on a whole part but for a
-   chance below one in a million. Documents that share no part with another
-   are done; the others form clusters. Equal sets are merged here.
+1. Candidates. A table of counters tells roughly how many documents hold each
+   n-gram. With the n-grams of every set in the same order, the rarest first,
+   two sets similar enough always share one of their first few. Documents that
+   share none of these with another are done; the others form clusters. Equal
+   sets are merged here.
 2. Join. Within a cluster the sets, ordered by how common their n-grams are
    there, go into a prefix tree one after the other. Each set first walks the
    tree: overlaps with a shared prefix are counted once for all sets below it,
@@ -19,7 +20,6 @@ repeat an id count as one document. Rows with a null id take no part.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MAX_WORDS = 1_000_000
 BLOCK_SETS = 4096
-MISSED = 1e-6
+COUNTERS_LOG2 = 26
+SLICE = 1 << 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
 
@@ -78,42 +80,58 @@ class Similarity:
     def links(self, shared: int, sizes: int) -> bool:
         return 100 * shared >= self.percent * (sizes - shared)
 
-    def parts(self, size: int) -> Iterator[tuple[int, int, int, int]]:
-        """(level, parts of a set, parts used of them, rounds) for which a set of this size makes keys.
+    def first_grams(self, size: int) -> int:
+        """How many n-grams of a set of this size, in an order common to all sets, hold one of any linked set's.
 
-        Levels are size ranges that grow by the ratio two linked sets can
-        differ by, so linked sets share a level or are neighbours. Parts are
-        large enough that sets which only share a passage seldom agree on one,
-        and so many are tried, in rounds that split anew, that a linked pair
-        agrees on none with a chance below ``MISSED``.
+        Linked sets share at least ``percent`` in a hundred of either, so no
+        more than the rest can come before the first n-gram they share.
         """
-        if self.percent >= 100:
-            return
-        ratio, least = 100 / self.percent * 1.0001, self.percent / 100
-        part = 2 + 0.9 / (1 - least)
-        tried = math.log(MISSED) / math.log(1 - least ** (part * ratio * (1 + least) / 2 * ratio))
-        level = int(math.log(size) / math.log(ratio))
-        for own in (level, level - 1):
-            parts = max(2, round(ratio**own / part))
-            rounds = math.ceil(tried / parts)
-            yield own, parts, min(parts, math.ceil(tried)), rounds
-
-
-def part_keys(grams: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Keys of parts of a set, even numbers; equal keys mean equal parts."""
-    out = [np.zeros(0, np.uint64)]
-    smallest = 3 if len(grams) >= 16 else 1
-    for level, parts, used, rounds in similarity.parts(len(grams)):
-        turns = np.arange(rounds, dtype=np.uint64)
-        salts = mixed(turns + np.uint64((level + 2) << 40))
-        values = np.sort(mixed(grams ^ salts[:, None]), axis=1)
-        # Sorted values lie part by part, round after round; sums of a part are differences of running sums.
-        own = ((values >> SHIFT) * np.uint64(parts) >> SHIFT) + turns[:, None] * np.uint64(parts)
-        counts = np.bincount(own.ravel().astype(np.int64), minlength=rounds * parts)
-        sums = np.append(np.uint64(0), np.cumsum(mixed(values.ravel())))[np.append(0, np.cumsum(counts))]
-        keys = mixed((sums[1:] - sums[:-1]).reshape(rounds, parts) + salts[:, None])
-        out.append(keys[:, :used][counts.reshape(rounds, parts)[:, :used] >= smallest])
-    return np.concatenate(out) & ~np.uint64(1)
+        return size - -(-self.percent * size // 100) + 1
+
+
+def counter_places(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)
+
+
+def document_counts(docs: DataFrame, n: int) -> np.ndarray:
+    """For each counter, how many documents have an n-gram that falls to it; 255 stands for more, too."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = WordHashes(), np.zeros(1 << COUNTERS_LOG2, np.uint8)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                places = counter_places(ngram_set(text, n, hashes))
+                counts[places] = np.minimum(counts[places], 254) + 1
+        slices = counts.reshape(-1, SLICE)
+        used = np.flatnonzero(slices.any(axis=1))
+        packer = zstandard.ZstdCompressor(level=1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array([packer.compress(slices[i].tobytes()) for i in used], pa.binary())],
+            names=["slice", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(SLICE, np.uint16)
+        for packed in table.column("counts"):
+            total = np.minimum(total + np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), 255)
+        return pa.table([table.column("slice")[:1], pa.array([total.astype(np.uint8).tobytes()], pa.binary())],
+                        names=["slice", "counts"])
+
+    counts = np.zeros(1 << COUNTERS_LOG2, np.uint8).reshape(-1, SLICE)
+    ddl = "slice int, counts binary"
+    for row in docs.select("text").mapInArrow(count, ddl).groupBy("slice").applyInArrow(add, ddl).collect():
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
+    return counts.ravel()
+
+
+def rare_keys(grams: np.ndarray, similarity: Similarity, counts: np.ndarray) -> np.ndarray:
+    """Keys, even numbers, of the set's rarest n-grams; any linked set that is not equal has one of them too.
+
+    N-grams that no other document has need no key.
+    """
+    if similarity.percent >= 100:
+        return np.zeros(0, np.uint64)
+    own = counts[counter_places(grams)]
+    first = np.argsort(own, kind="stable")[: similarity.first_grams(len(grams))]
+    return grams[first[own[first] > 1]] & ~np.uint64(1)
 
 
 @dataclass
@@ -221,6 +239,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     similarity = Similarity(percent)
     docs = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    counts = documents.sparkSession.sparkContext.broadcast(document_counts(docs, n))
 
     def keys(batch: pa.RecordBatch) -> Iterator[Items]:
         hashes = WordHashes()
@@ -233,7 +252,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
                 found.append(whole | np.uint64(1))
                 sizes.append([len(grams)])
                 if len(grams):
-                    found.append(part_keys(grams, similarity))
+                    found.append(rare_keys(grams, similarity, counts.value))
                     sizes.append([0] * len(found[-1]))
                 owners.append([doc] * (1 + (len(found[-1]) if len(grams) else 0)))
             yield np.concatenate(found), np.concatenate(owners), np.concatenate(sizes).astype(np.int64)

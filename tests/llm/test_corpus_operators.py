@@ -99,6 +99,17 @@ def test_near_copies_match_brute_force(corpus, monkeypatch, n, percent, block):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize(("n", "percent", "words", "more"), [(3, 90, 31, 3), (5, 80, 22, 4)])
+def test_short_texts_just_at_the_threshold_are_linked(spark, n, percent, words, more):
+    """Each longer text only adds words to a short one, as many as the threshold allows."""
+    rows = []
+    for i in range(0, 12000, 2):
+        text = " ".join(f"{i}w{k}" for k in range(words))
+        rows += [(i, text), (i + 1, text + "".join(f" {i}x{k}" for k in range(more)))]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), n, percent)
+    assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_word_ids_equal_the_tokenizer(corpus):
     reference = Tokenizer.from_file(str(VOCABULARY / word_bpe.FILE))
     texts = {r.doc_id: r.text or "" for r in corpus.collect()}
