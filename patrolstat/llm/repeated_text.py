@@ -17,9 +17,10 @@ Strings never cross documents and are judged on the input.
    Suffixes that share a core come out together; their windows are compared
    and the earliest of each stays.
 
-A null text counts as empty. Texts shorter than ``width`` stay whole. Rows that
-repeat an id count as one document, whose passages are removed from each of
-them; a null id comes before all others.
+A null text counts as empty. Texts shorter than ``width`` stay whole. Every row
+is a document of its own, known by a key written with it. Ids only tell which
+document is earlier: a null id comes before all others, and rows that share an
+id follow their keys.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolstat.llm.components import written
 from patrolstat.llm.shared_keys import Items, bucket_count, shared_keys
 from patrolstat.sources.tables import read_table
 
@@ -117,8 +119,8 @@ def common_prefix(a: bytes, b: bytes, known: int) -> int:
     return n - (differ.bit_length() + 7) // 8
 
 
-def write_run(entries: list[tuple[int, bytes, bytes, int, int]]) -> Iterator[tuple]:
-    """Front-coded rows, one per bucket, of sorted (bucket, suffix, left context, document, first window)."""
+def write_run(entries: list[tuple[int, bytes, bytes, tuple[int, int], int]]) -> Iterator[tuple]:
+    """Front-coded rows, one per bucket, of sorted (bucket, suffix, left context, (id, row key), first window)."""
     at = 0
     while at < len(entries):
         bucket, previous = entries[at][0], b""
@@ -137,11 +139,12 @@ def write_run(entries: list[tuple[int, bytes, bytes, int, int]]) -> Iterator[tup
                np.array(docs, np.int64).tobytes(), np.array(starts, np.int64).tobytes(), b"")
 
 
-def read_run(row: dict) -> Iterator[tuple[int, bytes, bytes, int, int]]:
-    """(bytes shared with the suffix before, suffix, left context, document, first window)."""
+def read_run(row: dict) -> Iterator[tuple[int, bytes, bytes, tuple[int, int], int]]:
+    """(bytes shared with the suffix before, suffix, left context, (id, row key), first window)."""
     suffix, tail_at, left_at = b"", 0, 0
     tails = zstandard.decompress(row["tails"])
-    docs, starts = np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["starts"], np.int64).tolist()
+    docs = map(tuple, np.frombuffer(row["docs"], np.int64).reshape(-1, 2).tolist())
+    starts = np.frombuffer(row["starts"], np.int64).tolist()
     for same, tail, left, doc, start in zip(row["shared"], row["tail_sizes"], row["left_sizes"], docs, starts):
         suffix = suffix[:same] + tails[tail_at : tail_at + tail]
         yield same, suffix, row["lefts"][left_at : left_at + left], doc, start
@@ -196,16 +199,16 @@ def merge_runs(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
 
 
 def repeats_in_group(group: list[tuple], width: int) -> Iterator[tuple[int, int]]:
-    """(document, packed span) of the windows in suffixes of one core that start earlier elsewhere.
+    """(row key, packed span) of the windows in suffixes of one core that start earlier elsewhere.
 
     Two windows of one suffix lie closer than their width, so the first and the
     last repeated one cover all that is removed.
     """
-    earliest: dict[bytes, tuple[int, int]] = {}
+    earliest: dict[bytes, tuple[tuple[int, int], int]] = {}
     for _, suffix, left, doc, start in group:
         text = left + suffix
         earliest[text] = min(earliest.get(text, (doc, start)), (doc, start))
-    windows: dict[bytes, tuple[int, int]] = {}
+    windows: dict[bytes, tuple[tuple[int, int], int]] = {}
     if len(earliest) > 1:
         for text, (doc, start) in earliest.items():
             for i in range(len(text) - width + 1):
@@ -215,11 +218,11 @@ def repeats_in_group(group: list[tuple], width: int) -> Iterator[tuple[int, int]
     for _, suffix, left, doc, start in group:
         text = left + suffix
         if earliest[text] != (doc, start):
-            yield doc, start << 9 | len(text)
+            yield doc[1], start << 9 | len(text)
         elif windows:
             found = [i for i in range(len(text) - width + 1) if windows[text[i : i + width]] != (doc, start + i)]
             if found:
-                yield doc, (start + found[0]) << 9 | (found[-1] - found[0] + width)
+                yield doc[1], (start + found[0]) << 9 | (found[-1] - found[0] + width)
 
 
 def merge_bucket(table: pa.Table, width: int) -> pa.Table:
@@ -245,10 +248,14 @@ def merge_bucket(table: pa.Table, width: int) -> pa.Table:
                                                                         pa.array(found[:, 1]))], names=["doc", "spans"])
 
 
-def row_texts(batch: pa.RecordBatch) -> list[str | None]:
-    """The texts in a batch's structs."""
+def row_values(batch: pa.RecordBatch, name: str) -> list:
+    """A field of a batch's structs."""
     rows = batch.column("row")
-    return rows.field(rows.type.get_field_index("text")).to_pylist()
+    return rows.field(rows.type.get_field_index(name)).to_pylist()
+
+
+def row_texts(batch: pa.RecordBatch) -> list[str | None]:
+    return row_values(batch, "text")
 
 
 def utf8(texts: list[str | None]) -> list[bytes]:
@@ -256,14 +263,15 @@ def utf8(texts: list[str | None]) -> list[bytes]:
 
 
 def with_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """(doc, row, spans): each document as a struct, and where it repeats earlier text.
+    """(doc, row, spans): each row's key, the row as a struct, and where it repeats earlier text.
 
     A span packs its start and its size (nine bits). Both joins with the
-    documents take all their columns by the same key, so Spark moves the texts
-    once and reads them twice.
+    documents take all their columns by the same key, which is never null, so
+    neither adds a filter and Spark moves the texts once and reads them twice.
     """
     columns = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
-    rows = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), columns.alias("row"))
+    rows = written(documents.select(F.monotonically_increasing_id().alias("doc"), columns.alias("row")),
+                   "repeated_text_rows").withColumn("doc", F.coalesce("doc", F.lit(0)))
     return rows.join(repeated_spans(rows, width), "doc", "left")
 
 
@@ -280,13 +288,14 @@ def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
                 yield anchors(*chunk, width)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[tuple[bytes, bytes], tuple[int, int]] = {}
+        kept: dict[tuple[bytes, bytes], tuple[tuple[int, int], int]] = {}
         spans: list[tuple[int, int]] = []
         size = 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                for doc, data, places in zip(part.column("doc").to_pylist(), utf8(row_texts(part)),
+                ids = [NO_ID if i is None else i for i in row_values(part, "doc_id")]
+                for doc, data, places in zip(zip(ids, part.column("doc").to_pylist()), utf8(row_texts(part)),
                                              part.column("anchors").to_pylist()):
                     for place in places:
                         low = place >> 14
@@ -298,7 +307,7 @@ def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
                         else:
                             if own < other:
                                 kept[key], own = own, other
-                            spans.append((own[0], own[1] << 9 | end - low))
+                            spans.append((own[0][1], own[1] << 9 | end - low))
                 if size + 16 * len(spans) > RUN_BYTES:
                     yield run_rows(kept, spans, buckets)
                     kept, spans, size = {}, [], 0

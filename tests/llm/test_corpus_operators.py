@@ -67,6 +67,18 @@ def test_repeated_passages_match_brute_force(corpus):
     assert cut.columns == corpus.columns and cut.count() == corpus.count()
 
 
+def test_repeats_are_cut_by_row_when_ids_repeat_or_are_null(spark):
+    rng = random.Random(6)
+    clean = [prose(rng, 60) for _ in range(5)]
+    passage = prose(rng, 60)
+    rows = [(None, clean[0]), (None, f"{clean[1]}#{passage}"), (1, f"{passage}#{clean[2]}"), (1, clean[3]),
+            (1, f"{clean[4]}{clean[4]}"), (2, clean[3])]
+    left = [clean[0], f"{clean[1]}#{passage}", f"#{clean[2]}", clean[3], clean[4], ""]
+    cut = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in cut.collect()) == sorted(
+        (i or 0, text) for (i, _), text in zip(rows, left))
+
+
 def test_loser_tree_merges_sorted_runs():
     rng = random.Random(1)
     runs = [sorted("".join(rng.choice("ab") for _ in range(8)).encode() for _ in range(rng.randint(0, 9)))
