@@ -295,10 +295,17 @@ def joined_clusters(docs: DataFrame, wanted: DataFrame, n: int, similarity: Simi
 
 
 def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows, with all their columns, without the documents that have a near copy with a smaller id in their group."""
-    copies = similar_documents(documents, n, percent).where("component_id <> doc_id").select(
-        F.col("doc_id").alias("_copy_id"))
-    return documents.join(copies, documents["doc_id"] == copies["_copy_id"], "left_anti")
+    """The rows, with all their columns, but only one of each group of near copies.
+
+    It is the row with the smallest id; a null id comes before all others, and
+    of rows that share an id the first stays. Rows without words all stay.
+    """
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "near_copy_rows")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n, percent).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,15 @@ def test_short_texts_just_at_the_threshold_are_linked(spark, n, percent, words,
     assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark):
+    rng = random.Random(7)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (None, d), (None, d), (4, d), (5, None), (5, None)]
+    kept = ngram_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(
+        map(repr, [(1, a), (2, b), (3, c), (None, d), (5, None), (5, None)]))
+
+
 def test_word_ids_equal_the_tokenizer(corpus):
     reference = Tokenizer.from_file(str(VOCABULARY / word_bpe.FILE))
     texts = {r.doc_id: r.text or "" for r in corpus.collect()}
