@@ -6,9 +6,9 @@ noisy-or of its sentences. Training on document labels alone therefore learns
 which sentences offend, and the same weights locate them.
 
 The model is fitted on a bounded sample of labelled documents (at most
-``per_class`` of each label, in a fixed pseudo-random order, none longer than
-``MAX_TRAINING_CHARS``), weighted back to the labels' shares. Scoring covers
-every whole text.
+``per_class`` of each label, in a fixed pseudo-random order, until their texts
+reach ``MAX_TRAINING_CHARS``), weighted back to the labels' shares. Scoring
+covers every whole text.
 
 A null or empty text has no sentence and gets the score of an empty sentence,
 which is close to 0. Rows without a label are not learned from. Without both
@@ -35,7 +35,7 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]?|[.!?\n]")
 BUCKETS = 1 << 18
 STOP = BUCKETS
 PER_CLASS = 4000
-MAX_TRAINING_CHARS = 20_000
+MAX_TRAINING_CHARS = 80_000_000
 CACHED_WORDS = 500_000
 DECISION = 0.3
 ROUNDS = 250
@@ -122,10 +122,12 @@ def train(labelled: DataFrame, per_class: int = PER_CLASS) -> np.ndarray:
         weights = np.zeros(BUCKETS + 1, np.float32)
         weights[STOP] = 20.0 if 1 in total else -20.0
         return weights
-    short = rows.where(F.length("text") <= MAX_TRAINING_CHARS)
     sample = None
     for label in (0, 1):
-        own = short.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(per_class)
+        own = rows.where(F.col("toxic") == label).withColumns({"turn": F.xxhash64("doc_id"), "chars": F.length("text")})
+        chars = [r["chars"] for r in own.select("turn", "chars").orderBy("turn", "chars").limit(per_class).collect()]
+        fitting = max(1, int((np.cumsum(chars) <= MAX_TRAINING_CHARS).sum()))
+        own = own.orderBy("turn", "chars", "text").limit(fitting)
         sample = own if sample is None else sample.unionByName(own)
     found = sample.select("toxic", "text").mapInArrow(bucket_batches, "toxic int, words array<int>").toPandas()
     toxic = found["toxic"].to_numpy() == 1

@@ -208,6 +208,18 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
     assert all("rotter" in r.sentence for r in found if r.score >= toxicity.DECISION and r.doc_id % 4 == 0)
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    rng = random.Random(10)
+    harmless = [prose(rng, 8) for _ in range(20)]
+    rows = []
+    for i in range(16):
+        text = ". ".join(harmless * 25)
+        rows.append((i, text + (" grubby rotter." if i % 2 else "."), i % 2))  # made-up insult
+    assert min(len(text) for _, text, _ in rows) > 20_000
+    weights = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert weights[toxicity.WordBuckets()["rotter"]] > 1
+
+
 def test_compression_rules_reject_repetition_and_noise(spark):
     rng = random.Random(3)
     noise = " ".join("".join(chr(rng.randrange(33, 127)) for _ in range(9)) for _ in range(900))
