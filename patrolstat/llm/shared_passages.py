@@ -100,19 +100,29 @@ def packed_matches(held: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator
                                          names=["bucket", "hashes", "docs", "owners", "starts", "settled"])
 
 
-def earliest_matches(table: pa.Table) -> pa.Table:
-    """Spans of the extended seeds of a bucket that a document with a smaller id has too."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-    owners, starts = joined("owners", np.int64), joined("starts", np.int32).astype(np.int64)
-    order, later = repeated(joined("hashes", np.uint64), joined("docs", np.int64))
+
+def earliest_matches(table: pa.Table, buckets: int) -> pa.Table:
+    """Spans of a bucket's extended seeds that a document with a smaller id has too, packed by their owner's bucket."""
+    owners, starts = joined(table, "owners", np.int64), joined(table, "starts", np.int32).astype(np.int64)
+    order, later = repeated(joined(table, "hashes", np.uint64), joined(table, "docs", np.int64))
     found = order[later]
-    owner, span = spans_by_owner(owners[found], starts[found], np.ones(len(found), np.int64))
-    settled = joined("settled", np.int64).reshape(-1, 2)
-    owner, span = np.append(owner, settled[:, 0]), np.append(span, settled[:, 1])
-    order = np.argsort(owner, kind="stable")
-    owner, span = owner[order], span[order]
+    spans = np.stack(spans_by_owner(owners[found], starts[found], np.ones(len(found), np.int64)), axis=1)
+    spans = np.concatenate([spans, joined(table, "settled", np.int64).reshape(-1, 2)])
+    home = spans[:, 0] % buckets
+    order = np.argsort(home, kind="stable")
+    cuts = np.searchsorted(home[order], np.arange(buckets + 1))
+    used = np.flatnonzero(np.diff(cuts))
+    return pa.table([pa.array(used, pa.int32()), pa.array([spans[order[cuts[b] : cuts[b + 1]]].tobytes() for b in used],
+                                                          pa.binary())], names=["home", "spans"])
+
+
+def spans_of_owners(table: pa.Table) -> pa.Table:
+    """One row for each owner with all its spans, neighbouring ones joined."""
+    spans = joined(table, "spans", np.int64).reshape(-1, 2)
+    owner, span = spans_by_owner(spans[:, 0], spans[:, 1] >> COUNT_BITS, spans[:, 1] & ((1 << COUNT_BITS) - 1))
     first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
     return pa.table([pa.array(owner[first]), pa.ListArray.from_arrays(
         pa.array(np.append(first, len(owner)), pa.int32()), pa.array(span))], names=["owner", "spans"])
@@ -167,8 +177,8 @@ def with_matches(documents: DataFrame, length: int) -> DataFrame:
     found = shared_keys(rows.select("owner", F.col("row.text").alias("text")), seeds).where("detail >= 0").groupBy(
         "owner").agg(F.collect_set("detail").alias("places"))
     matches = rows.join(found, "owner").select("owner", "row", "places").mapInArrow(extended, PACKED).groupBy(
-        "bucket").applyInArrow(earliest_matches, "owner long, spans array<long>")
-    spans = matches.groupBy("owner").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        "bucket").applyInArrow(lambda table: earliest_matches(table, buckets), "home int, spans binary")
+    spans = matches.groupBy("home").applyInArrow(spans_of_owners, "owner long, spans array<long>")
     return rows.join(spans, "owner", "left")
 
 
