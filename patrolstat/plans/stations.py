@@ -18,7 +18,7 @@ from patrolstat.functions.codes import code_starts_with, located
 from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.functions.geodesic import distance_km, distance_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
-from patrolstat.operators.nearest import nearest_station
+from patrolstat.operators.nearest import nearest_station, two_nearest_stations
 from patrolstat.session import run_folder, stored
 from patrolstat.sources import tables
 
@@ -152,3 +152,21 @@ def station_workload_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     j = counts.join(st, counts["area"] == st["prec"], "inner")
     return j.select("fid", "prec", "division", "year", "incidents", "code_1",
                     (F.col("code_1") / F.col("incidents")).alias("code_1_share"))
+
+
+def station_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: the incidents nearest to it, and how much farther the next station would be for them.
+
+    Incidents are counted per place first; distances are computed once for each place.
+    """
+    inc = tables.incidents(spark, data_dir).where(located("lat", "lon"))
+    places = stored(inc.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")), "incident_places")
+    near = two_nearest_stations(places, _station_points(spark, data_dir), run_folder(spark, "station_closure_impact"))
+    n = F.col("n")
+    per_station = places.join(near, ["lat", "lon"]).groupBy("fid").agg(
+        F.sum("n").alias("incidents"), (F.sum(n * F.col("distance_km")) / F.sum("n")).alias("mean_km"),
+        (F.sum(n * F.col("next_km")) / F.sum("n")).alias("next_mean_km"),
+        F.sum(n * (F.col("next_km") - F.col("distance_km"))).alias("extra_km"))
+    return tables.stations(spark, data_dir).select("fid", "division").join(per_station, "fid", "left").select(
+        "fid", "division", F.coalesce("incidents", F.lit(0)).alias("incidents"), "mean_km", "next_mean_km",
+        F.coalesce("extra_km", F.lit(0.0)).alias("extra_km"))
