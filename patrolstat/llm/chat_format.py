@@ -1,18 +1,19 @@
 """Format conversations of any layout as training text with a loss mask.
 
 Records come as prompt and response, instruction, input and output, or lists
-of messages under several names. The nested field paths of a record are
-hashed to a fingerprint; the fingerprint selects a declarative mapping that
-says where the turns, roles and texts are. Records of one layout share one
-mapping, whatever order their fields come in.
+of messages under several names. The nested field paths of a record that any
+mapping reads are hashed to a fingerprint; the fingerprint selects a declarative
+mapping that says where the turns, roles and texts are. Records of one layout
+share one mapping, whatever order their fields come in and whatever other fields
+they have.
 
 Formatted text marks each turn with a header and an end mark. Marks inside
 texts and role names are broken up with backslashes, which reading back
 removes, so no text can forge a turn.
 
 Null texts and roles count as empty. A record without turns gives an empty
-text. A record whose fingerprint has no mapping raises an error that names
-its paths, so no conversation is lost silently.
+text. Records whose fingerprint has no mapping, or that are no JSON, come in a
+table of their own with their paths, so no conversation is lost silently.
 """
 
 from __future__ import annotations
@@ -78,12 +79,13 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
 
 
 LAYOUTS = {fingerprint(layout.paths): layout for layout in _layouts()}
+MAPPED_PATHS = {path for layout in LAYOUTS.values() for path in layout.paths}
 
 
 def canonical_turns(record: dict) -> list[tuple[str, str]]:
     """(role, text) of each turn of a record, in order."""
     paths = field_paths(record)
-    layout = LAYOUTS.get(fingerprint(paths))
+    layout = LAYOUTS.get(fingerprint(paths & MAPPED_PATHS))
     if layout is None:
         raise ValueError(f"no layout for a record with the fields {sorted(paths)}")
     if layout.messages:
@@ -122,8 +124,18 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(restore_marks(role), restore_marks(text)) for role, text in TURN.findall(formatted)]
 
 
+def unmapped_paths(record: str | None) -> list[str] | None:
+    """Field paths of a JSON record that no mapping reads whole, none if it is no JSON; null if it can be formatted."""
+    try:
+        paths = field_paths(json.loads(record)) if record else None
+    except json.JSONDecodeError:
+        return []
+    return None if paths is None or fingerprint(paths & MAPPED_PATHS) in LAYOUTS else sorted(paths)
+
+
 def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(pa.array([unmapped_paths(r) is None for r in batch.column("record").to_pylist()], pa.bool_()))
         rows = [render(canonical_turns(json.loads(r))) if r else ("", []) for r in batch.column("record").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("conv_id"), pa.array([r[0] for r in rows], pa.string()),
@@ -141,6 +153,16 @@ def format_conversations(records: DataFrame) -> DataFrame:
         format_batches, "conv_id long, formatted string, loss array<struct<start:long,end:long>>")
 
 
+def unmapped_records(records: DataFrame) -> DataFrame:
+    """(conv_id, record, paths) of the ``records`` that ``format_conversations`` leaves out."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = pa.array(map(unmapped_paths, batch.column("record").to_pylist()), pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, paths], names=["conv_id", "record", "paths"]).filter(paths.is_valid())
+
+    return records.select("conv_id", "record").mapInArrow(find, "conv_id long, record string, paths array<string>")
+
+
 def gathered_turns(turns: DataFrame) -> DataFrame:
     """One JSON record per conversation from a table with a row per turn.
 

@@ -1,10 +1,14 @@
 """Quality rules from how well a text compresses.
 
 Repetitive text compresses far better than prose of the same length, and
-random or encoded text far worse. The zstandard ratio (input bytes per
-compressed byte) of the whole text, and of fixed-size chunks of it, must lie
-in a band that depends on the length, because short inputs leave a compressor
-less to work with.
+random or encoded text far worse. The zstandard ratio of the whole text, and of
+fixed-size chunks of it, must lie in a band that depends on the length, because
+short inputs leave a compressor less to work with.
+
+The lower limit holds for input bytes per compressed byte, the upper one for
+characters per compressed byte. Alphabets with two or three bytes a letter
+compress better byte for byte without being repetitive, and counting characters
+treats them like others.
 
 A null text has no words and fails the base rules. Repeated rows are judged
 each for itself.
@@ -54,9 +58,9 @@ DDL = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repea
        "base_failed boolean, kept boolean, zstd_ratio double, bad_chunks long, n_chunks long")
 
 
-def in_band(n_bytes: int, ratio: float) -> bool:
+def in_band(n_bytes: int, n_chars: int, compressed: int) -> bool:
     low, high = next((lo, hi) for least, lo, hi in reversed(BANDS) if n_bytes >= least)
-    return low <= ratio <= high
+    return n_bytes >= low * compressed and n_chars <= high * compressed
 
 
 def repeated_window_words(words: list[str]) -> int:
@@ -86,12 +90,12 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     repeats = repeated_window_words(words)
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     data = text.encode("utf-8", "surrogatepass")
-    ratio = len(data) / len(compressor.compress(data)) if data else 0.0
+    size = len(compressor.compress(data))
     chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compressor.compress(c))) for c in chunks)
-    kept = not failed and in_band(len(data), ratio) and bad <= BAD_CHUNK_SHARE * len(chunks)
+    bad = sum(not in_band(CHUNK_BYTES, len(c.decode("utf-8", "ignore")), len(compressor.compress(c))) for c in chunks)
+    kept = not failed and in_band(len(data), len(text), size) and bad <= BAD_CHUNK_SHARE * len(chunks)
     return (len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)), repeated_lines(text), repeats,
-            failed, kept, ratio, bad, len(chunks))
+            failed, kept, len(data) / size, bad, len(chunks))
 
 
 def judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

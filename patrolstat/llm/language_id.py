@@ -26,7 +26,8 @@ from patrolstat.sources.tables import read_table
 BUCKETS = 1 << 16
 SMOOTHING = 0.5
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Word characters that may be letters; some, such as fractions, are not.
+WORD_SIGN = re.compile(r"[^\W\d_]")
 
 
 def ngram_buckets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +88,10 @@ def train(documents: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     return langs, np.log(prior / max(prior.sum(), 1)), logs
 
 
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in WORD_SIGN.finditer(text or ""))
+
+
 def predict_batch(texts: list[str | None], langs: list[str], prior: np.ndarray,
                   logs: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its posterior probability."""
@@ -100,7 +105,7 @@ def predict_batch(texts: list[str | None], langs: list[str], prior: np.ndarray,
             np.add.at(total[:, j], owners, np.add.reduceat(value, starts, dtype=np.float64))
     best = total.argmax(axis=1)
     score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-    known = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
+    known = np.array([has_letter(t) for t in texts], bool)
     return [langs[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0)
 
 

@@ -20,55 +20,34 @@ repeat an id count as one document. Rows with a null id take no part.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolstat.llm.byte_words import WordFinder, mixed, sequence_hashes, text_groups
 from patrolstat.llm.components import connected_components, written
 from patrolstat.llm.shared_keys import Items, shared_keys
 from patrolstat.sources.tables import read_table
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-MAX_WORDS = 1_000_000
 BLOCK_SETS = 4096
 COUNTERS_LOG2 = 26
 SLICE = 1 << 16
-ODD = np.uint64(0x9E3779B97F4A7C15)
-SHIFT = np.uint64(32)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > MAX_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> SHIFT)) * ODD
-    return values ^ (values >> SHIFT)
-
-
-def ngram_set(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the text's word n-grams; ASCII capitals count as small letters."""
-    words = WORD.findall((text or "").translate(LOWER) if text and not text.isascii() else (text or "").lower())
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(n, len(words))
-    grams = np.zeros(len(words) - width + 1 if words else 0, np.uint64)
-    for i in range(width):
-        grams = mixed(grams + values[i : i + len(grams)])
-    return np.unique(grams)
+def ngram_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's word n-grams; ASCII capitals count as small letters."""
+    words = WordFinder(fold_case=True).find(texts)
+    grams, sets = sequence_hashes(words.hashes, n), []
+    for begin, end in zip(words.first.tolist(), words.first[1:].tolist()):
+        short = 0 < end - begin < n
+        sets.append(np.unique(sequence_hashes(words.hashes[begin:end], end - begin) if short
+                              else grams[begin : max(begin, end - n + 1)]))
+    return sets
 
 
 @dataclass(frozen=True)
@@ -96,11 +75,12 @@ def counter_places(grams: np.ndarray) -> np.ndarray:
 def document_counts(docs: DataFrame, n: int) -> np.ndarray:
     """For each counter, how many documents have an n-gram that falls to it; 255 stands for more, too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(1 << COUNTERS_LOG2, np.uint8)
+        counts = np.zeros(1 << COUNTERS_LOG2, np.uint8)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                places = counter_places(ngram_set(text, n, hashes))
-                counts[places] = np.minimum(counts[places], 254) + 1
+            for _, texts in text_groups(batch.column("text")):
+                for grams in ngram_sets(texts, n):
+                    places = counter_places(grams)
+                    counts[places] = np.minimum(counts[places], 254) + 1
         slices = counts.reshape(-1, SLICE)
         used = np.flatnonzero(slices.any(axis=1))
         packer = zstandard.ZstdCompressor(level=1)
@@ -242,12 +222,10 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     counts = documents.sparkSession.sparkContext.broadcast(document_counts(docs, n))
 
     def keys(batch: pa.RecordBatch) -> Iterator[Items]:
-        hashes = WordHashes()
         ids = batch.column("doc_id").to_pylist()
-        for at in range(0, len(ids), 1000):
+        for part, texts in text_groups(batch.column("text")):
             found, owners, sizes = [], [], []
-            for doc, text in zip(ids[at : at + 1000], batch.column("text").slice(at, 1000).to_pylist()):
-                grams = ngram_set(text, n, hashes)
+            for doc, grams in zip(ids[part], ngram_sets(texts, n)):
                 whole = mixed(np.array([mixed(grams).sum(dtype=np.uint64) if len(grams) else doc % (1 << 64)], np.uint64))
                 found.append(whole | np.uint64(1))
                 sizes.append([len(grams)])
@@ -265,7 +243,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     alone = clusters.join(equal.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
     members = alone.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
     wanted = alone.join(members, "component")
-    links = joined_clusters(docs, wanted, n, similarity)
+    links = written(joined_clusters(docs, wanted, n, similarity), "ngram_links")
     final = connected_components(equal.unionByName(links))
     return sizes.join(final, sizes["owner"] == final["id"], "left").select(
         F.col("owner").alias("doc_id"), "n_shingles", F.coalesce("component", "owner").alias("component_id"))
@@ -281,13 +259,12 @@ def joined_clusters(docs: DataFrame, wanted: DataFrame, n: int, similarity: Simi
     texts = docs.join(dealt, docs["doc_id"] == dealt["id"]).select("id", "text", "component", "low", "high")
 
     def link(table: pa.Table) -> pa.Table:
-        hashes, ids, sets = WordHashes(), [], []
-        for doc, text in sorted(zip(table.column("id").to_pylist(), table.column("text").to_pylist()),
-                                key=lambda row: row[0]):
-            grams = ngram_set(text, n, hashes)
-            if len(grams):
-                ids.append(doc)
-                sets.append(grams)
+        table, ids, sets = table.combine_chunks().sort_by("id"), [], []
+        for part, texts in text_groups(table.column("text").combine_chunks()):
+            for doc, grams in zip(table.column("id")[part.start : part.stop].to_pylist(), ngram_sets(texts, n)):
+                if len(grams):
+                    ids.append(doc)
+                    sets.append(grams)
         stands = link_sets(sets, similarity) if sets else []
         return pa.table([pa.array(ids, pa.int64()), pa.array([ids[i] for i in stands], pa.int64())], names=["a", "b"])
 
@@ -300,12 +277,13 @@ def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     It is the row with the smallest id; a null id comes before all others, and
     of rows that share an id the first stays. Rows without words all stay.
     """
-    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "near_copy_rows")
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n, percent).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    first = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(
-        F.min(F.struct("doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    columns = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    rows = written(documents.select(F.monotonically_increasing_id().alias("key"), columns.alias("row")), "near_copy_rows")
+    groups = similar_documents(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), n, percent).select(
+        F.col("doc_id").alias("key"), "component_id")
+    first = rows.select("key", F.col("row.doc_id").alias("id")).join(groups, "key").groupBy("component_id").agg(
+        F.min(F.struct("id", "key")).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,52 +14,53 @@ written ids, so a lost executor cannot change it.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from patrolstat.llm.word_bpe import id_lists
+from patrolstat.llm.word_bpe import BYTE_SYMBOLS, id_lists
 from patrolstat.session import run_folder
 from patrolstat.sources.tables import read_table
 
 FILE = "byte_bpe_50k.json"
 LENGTH = 1024
 END_TOKEN = 0
-MAX_PIECES = 600_000
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# White space and what follows it up to the next white space: no token reaches over the end of one.
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# How a byte-level vocabulary's texts are split before merging: contractions, words, numbers, signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class PieceIds(dict):
-    """Token ids of pieces of text, as little-endian 32-bit integers, remembered."""
+class TextIds:
+    """Token ids of whole texts, as little-endian 32-bit integers, for a byte-level tokenizer file.
+
+    The file's vocabulary is ordered by merge rank, which is all that the faster
+    encoder needs. It gives up on texts with hundreds of thousands of white-space
+    characters in a row; those go to the tokenizer itself.
+    """
 
     def __init__(self, definition: str):
-        super().__init__()
-        # Spark already runs a task on every core; more threads in each only cost time.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [PIECE.findall(t or "") for t in texts]
-        pieces = set().union(*split)
-        if len(self) > MAX_PIECES:
-            self.clear()
-        new = list(pieces.difference(self))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = array("i", found.ids).tobytes()
-        end = np.array([END_TOKEN], "<i4").tobytes()
-        return [b"".join(map(self.__getitem__, row)) + end for row in split]
+        rules = json.loads(definition)
+        self.definition, self.slow = definition, None
+        special = {t["content"]: t["id"] for t in rules["added_tokens"]}
+        byte = {chr(BYTE_SYMBOLS.get(b, b)): b for b in range(256)}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in rules["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str | None) -> bytes:
+        try:
+            return self.encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4", copy=False).tobytes()
+        except ValueError:
+            self.slow = self.slow or Tokenizer.from_str(self.definition)
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def write_token_stream(documents: DataFrame, tokenizer_file: str | None = None, slice_rows: int = 500) -> DataFrame:
@@ -69,12 +70,12 @@ def write_token_stream(documents: DataFrame, tokenizer_file: str | None = None,
     definition = spark.sparkContext.broadcast(Path(path).read_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceIds(definition.value)
+        encoder, end = TextIds(definition.value), np.array([END_TOKEN], "<i4").tobytes()
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, slice_rows):
                 rows = batch.slice(first, slice_rows)
-                ids = pieces.encode(rows.column("text").to_pylist())
+                ids = [encoder.encode(text.as_py()) + end for text in rows.column("text")]
                 places = at + np.cumsum([0] + [len(x) // 4 for x in ids])
                 at = int(places[-1])
                 yield pa.RecordBatch.from_arrays(

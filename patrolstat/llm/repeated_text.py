@@ -112,6 +112,15 @@ def anchors(joined: bytes, ends: np.ndarray, docs: np.ndarray, offsets: np.ndarr
     return hashes[anchor] & ~np.uint64(1), docs[piece], detail
 
 
+def packed_numbers(values: np.ndarray) -> bytes:
+    """64-bit integers compressed byte by byte: their leading bytes are mostly equal."""
+    return zstandard.compress(np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of two strings that share ``known`` bytes."""
     n = min(len(a), len(b))
@@ -135,19 +144,20 @@ def write_run(entries: list[tuple[int, bytes, bytes, tuple[int, int], int]]) ->
             starts.append(start)
             previous = suffix
             at += 1
-        yield (bucket, bytes(shared), bytes(map(len, tails)), zstandard.compress(b"".join(tails)), bytes(map(len, lefts)), b"".join(lefts),
-               np.array(docs, np.int64).tobytes(), np.array(starts, np.int64).tobytes(), b"")
+        yield (bucket, bytes(shared), bytes(map(len, tails)), zstandard.compress(b"".join(tails)), bytes(map(len, lefts)),
+               zstandard.compress(b"".join(lefts)), packed_numbers(np.array(docs, np.int64).T.ravel()),
+               packed_numbers(np.array(starts, np.int64)), b"")
 
 
 def read_run(row: dict) -> Iterator[tuple[int, bytes, bytes, tuple[int, int], int]]:
     """(bytes shared with the suffix before, suffix, left context, (id, row key), first window)."""
     suffix, tail_at, left_at = b"", 0, 0
-    tails = zstandard.decompress(row["tails"])
-    docs = map(tuple, np.frombuffer(row["docs"], np.int64).reshape(-1, 2).tolist())
-    starts = np.frombuffer(row["starts"], np.int64).tolist()
+    tails, lefts = zstandard.decompress(row["tails"]), zstandard.decompress(row["lefts"])
+    docs = map(tuple, unpacked_numbers(row["docs"]).reshape(2, -1).T.tolist())
+    starts = unpacked_numbers(row["starts"]).tolist()
     for same, tail, left, doc, start in zip(row["shared"], row["tail_sizes"], row["left_sizes"], docs, starts):
         suffix = suffix[:same] + tails[tail_at : tail_at + tail]
-        yield same, suffix, row["lefts"][left_at : left_at + left], doc, start
+        yield same, suffix, lefts[left_at : left_at + left], doc, start
         tail_at += tail
         left_at += left
 

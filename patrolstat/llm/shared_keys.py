@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 Items = tuple[np.ndarray, np.ndarray, np.ndarray]
-FLUSH_ITEMS = 3_000_000
+FLUSH_ITEMS = 500_000
 BUCKETS_PER_PARTITION = 4
 ROW = "bucket int, keys binary, owners binary, details binary, settled binary"
 

@@ -15,8 +15,9 @@ def code_chunks(texts: list[str], size: int = CHUNK_CHARS) -> Iterator[tuple[np.
 
     Two line feeds precede each text and end each chunk, so windows of up to
     three characters never mix letters of two texts. A text longer than
-    ``size`` is cut into several pieces, each in a chunk of its own, so memory
-    stays bounded however long it is; windows across such a cut are lost.
+    ``size`` is cut into several pieces, each at the end of its chunk, so memory
+    stays bounded however long it is. The two characters that follow a cut then
+    end the chunk, so the windows across it are complete and count once.
     """
     parts: list[str] = []
     starts: list[int] = []
@@ -31,11 +32,12 @@ def code_chunks(texts: list[str], size: int = CHUNK_CHARS) -> Iterator[tuple[np.
             owners.append(i)
             length += len(piece)
             if length >= size:
-                yield _codes(parts), np.array(starts), np.array(owners)
+                after = (text[at + size : at + size + len(PAD)] + PAD)[: len(PAD)]
+                yield _codes(parts, after), np.array(starts), np.array(owners)
                 parts, starts, owners, length = [], [], [], 0
     if parts:
         yield _codes(parts), np.array(starts), np.array(owners)
 
 
-def _codes(parts: list[str]) -> np.ndarray:
-    return np.frombuffer(("".join(parts) + PAD).encode("utf-32-le", "surrogatepass"), np.uint32)
+def _codes(parts: list[str], after: str = PAD) -> np.ndarray:
+    return np.frombuffer(("".join(parts) + after).encode("utf-32-le", "surrogatepass"), np.uint32)

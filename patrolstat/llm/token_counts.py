@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstat.llm.packing import FILE, PieceIds
+from patrolstat.llm.packing import FILE, TextIds
 from patrolstat.sources.tables import read_table
 
 
@@ -28,14 +28,11 @@ def token_lengths(documents: DataFrame, tokenizer_file: str | None = None) -> Da
     definition = documents.sparkSession.sparkContext.broadcast(Path(path).read_text())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceIds(definition.value)
+        encoder = TextIds(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                # Each row of ids ends with the end token, which is not part of the text.
-                sizes = [len(ids) // 4 - 1 for ids in pieces.encode(part.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64())],
-                                                 names=["doc_id", "n_tokens"])
+            sizes = [len(encoder.encode(text.as_py())) // 4 for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())],
+                                             names=["doc_id", "n_tokens"])
 
     return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_tokens long")
 

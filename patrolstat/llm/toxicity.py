@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolstat.llm.components import written
 from patrolstat.sources.tables import read_table
 
 WORD_OR_STOP = re.compile(r"[^\W\d_]+|[.!?\n]")
@@ -35,7 +36,7 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]?|[.!?\n]")
 BUCKETS = 1 << 18
 STOP = BUCKETS
 PER_CLASS = 4000
-MAX_TRAINING_CHARS = 80_000_000
+MAX_TRAINING_CHARS = 30_000_000
 CACHED_WORDS = 500_000
 DECISION = 0.3
 ROUNDS = 250
@@ -61,8 +62,8 @@ def bucket_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         rows = [np.fromiter(map(words.__getitem__, WORD_OR_STOP.findall(t.lower())), np.int32)
                 for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.list_(pa.int32()))],
-                                         names=["toxic", "words"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rows, pa.list_(pa.int32()))],
+                                         names=["doc_id", "key", "toxic", "words"])
 
 
 def sentence_sums(buckets: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,23 +114,30 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray) -> np.nd
     return weights
 
 
-def train(labelled: DataFrame, per_class: int = PER_CLASS) -> np.ndarray:
-    """Fit on up to ``per_class`` rows (``doc_id``, ``text``, ``toxic``) of each label."""
-    rows = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    rows = rows.where(F.col("toxic").isin(0, 1))
+def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> np.ndarray:
+    """Fit on up to ``per_class`` ``documents`` (doc_id, text) of each of the ``labels`` (doc_id, toxic).
+
+    The sample is drawn from ids, text hashes and lengths; only the chosen
+    documents' texts move.
+    """
+    text = F.coalesce("text", F.lit(""))
+    keyed = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
+    rows = written(keyed.select("doc_id", "key", F.length("text").alias("chars")).join(known, "doc_id"), "labelled_lengths")
     total = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(total) < 2:
         weights = np.zeros(BUCKETS + 1, np.float32)
         weights[STOP] = 20.0 if 1 in total else -20.0
         return weights
-    sample = None
+    chosen: set[tuple[int, int, int]] = set()
     for label in (0, 1):
-        own = rows.where(F.col("toxic") == label).withColumns({"turn": F.xxhash64("doc_id"), "chars": F.length("text")})
-        chars = [r["chars"] for r in own.select("turn", "chars").orderBy("turn", "chars").limit(per_class).collect()]
-        fitting = max(1, int((np.cumsum(chars) <= MAX_TRAINING_CHARS).sum()))
-        own = own.orderBy("turn", "chars", "text").limit(fitting)
-        sample = own if sample is None else sample.unionByName(own)
-    found = sample.select("toxic", "text").mapInArrow(bucket_batches, "toxic int, words array<int>").toPandas()
+        own = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "chars", "key").limit(per_class).collect()
+        fitting = max(1, int((np.cumsum([r["chars"] for r in own]) <= MAX_TRAINING_CHARS).sum()))
+        chosen |= {(r["doc_id"], r["key"], label) for r in own[:fitting]}
+    sample = F.broadcast(documents.sparkSession.createDataFrame(sorted(chosen), "doc_id long, key long, toxic int"))
+    found = keyed.join(sample, ["doc_id", "key"]).select("doc_id", "key", "toxic", "text").mapInArrow(
+        bucket_batches, "doc_id long, key long, toxic int, words array<int>").dropDuplicates(["doc_id", "key", "toxic"]).orderBy(
+        "doc_id", "key", "toxic").toPandas()
     toxic = found["toxic"].to_numpy() == 1
     share = {label: total[label] / max(1, (toxic == bool(label)).sum()) for label in (0, 1)}
     return fit(list(found["words"]), toxic, np.where(toxic, share[1], share[0]))
@@ -184,7 +192,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    weights = train(docs.join(labels.where(~held_out & F.col("toxic").isNotNull()), "doc_id"))
+    weights = train(docs, labels.where(~held_out))
     return score_toxicity(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= DECISION, 1).otherwise(0).alias("predicted"), "sentence", "sentence_score")

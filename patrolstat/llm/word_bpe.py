@@ -40,7 +40,9 @@ FILE = "word_bpe_49k.json"
 SUFFIX = "</w>"
 LAST = 0x10000
 NEVER = 1 << 40
-MAX_PIECES = 600_000
+# Most bytes of pieces, with their ids, that a task remembers; each piece also counts ENTRY_BYTES for its objects.
+REMEMBERED_BYTES = 150_000_000
+ENTRY_BYTES = 150
 # Visible ASCII and Latin letters: lower-casing is all that normalisation does to them.
 PLAIN = re.compile("[!-~À-ɏ]+")
 # Byte-level vocabularies write bytes without a visible Latin-1 character as code points from 256 on.
@@ -171,6 +173,7 @@ class PieceEncoder:
         self.word = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.rules = MergeRules(parsed)
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
     def words(self, piece: str) -> list[str]:
         """The words of a piece in the vocabulary's symbols, the last one of each shifted."""
@@ -194,13 +197,15 @@ class PieceEncoder:
 
     def learn(self, pieces: set[bytes]) -> None:
         """Encode the pieces not met before."""
-        if len(self.known) > MAX_PIECES:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
+            self.size = 0
         new = {piece: self.parts(piece.decode("utf-8", "surrogatepass")) for piece in pieces.difference(self.known)}
         words = sorted(set(chain.from_iterable(new.values())).difference(self.special))
         ids = self.special | dict(zip(words, encode_sorted(words, self.rules)))
         for piece, parts in new.items():
-            self.known[piece] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[part] for part in parts])
+            found = self.known[piece] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[part] for part in parts])
+            self.size += len(piece) + len(found) + ENTRY_BYTES
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from pathlib import Path
 
@@ -96,9 +97,11 @@ def test_loser_tree_merges_sorted_runs():
 @pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 4096), (5, 80, 4096), (3, 50, 4)])
 def test_near_copies_match_brute_force(corpus, monkeypatch, n, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
-    hashes = ngram_join.WordHashes()
-    sets = {r.doc_id: set(ngram_join.ngram_set(r.text, n, hashes).tolist())
-            for r in corpus.collect() if r.doc_id is not None}
+    sets = {}
+    for r in corpus.collect():
+        if r.doc_id is not None:
+            words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
+            sets[r.doc_id] = {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
@@ -183,7 +186,7 @@ def test_language_is_learned_and_unknown_without_letters(spark):
     rng = random.Random(8)
     sounds = {"en": "the ing th wh er", "fr": "eau oux que ai ré"}
     rows = [(i, prose(rng, 30, sounds[lang]), lang) for i, lang in enumerate(["en", "fr"] * 40)]
-    df = spark.createDataFrame(rows + [(90, None, "en"), (91, "12 %%", "fr")], "doc_id long, text string, lang string")
+    df = spark.createDataFrame(rows + [(90, None, "en"), (91, "12 %% ½²①", "fr")], "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language_id.identify_language(df, df.where("doc_id < 60")).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows)
     assert found[90].lang_pred == found[91].lang_pred == "und"
@@ -200,7 +203,7 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
             sentences[rng.randrange(6)] += " grubby rotter"  # made-up insult
         rows.append((i, ". ".join(sentences) + ".", int(i % 4 == 0)))
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    weights = toxicity.train(df.where("doc_id < 300"))
+    weights = toxicity.train(df, df.where("doc_id < 300"))
     test = df.where("doc_id >= 300").unionByName(spark.createDataFrame([(999, None, 0)], df.schema))
     found = toxicity.score_toxicity(test, weights).collect()
     right = [(r.score >= toxicity.DECISION) == (r.doc_id % 4 == 0) for r in found]
@@ -216,7 +219,8 @@ def test_toxicity_is_learned_from_long_texts(spark):
         text = ". ".join(harmless * 25)
         rows.append((i, text + (" grubby rotter." if i % 2 else "."), i % 2))  # made-up insult
     assert min(len(text) for _, text, _ in rows) > 20_000
-    weights = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    df = spark.createDataFrame(rows * 2, "doc_id long, text string, toxic int")
+    weights = toxicity.train(df, df)
     assert weights[toxicity.WordBuckets()["rotter"]] > 1
 
 
@@ -232,6 +236,9 @@ def test_compression_rules_reject_repetition_and_noise(spark):
     found = {r.doc_id: r for r in compression_rules.quality_measures(df).collect()}
     assert [found[i].kept for i in range(5)] == [False, False, True, False, False]
     assert not found[3].base_failed
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстужвщыз")
+    swapped = spark.createDataFrame([(i, (t or "").translate(cyrillic)) for i, t in enumerate(texts)], df.schema)
+    assert [r.kept for r in sorted(compression_rules.quality_measures(swapped).collect())][:5] == [found[i].kept for i in range(5)]
     assert (found[5].n_words, found[5].n_dup_lines, found[5].n_repeat_words, found[5].n_symbols) == (8, 1, 6, 1)
 
 
@@ -248,6 +255,14 @@ def test_chat_layouts_round_trip():
         assert chat_format.canonical_turns(record) == same
     with pytest.raises(ValueError, match="no layout"):
         chat_format.canonical_turns({"strange": 1})
+    assert chat_format.canonical_turns({"prompt": "hi", "id": 7, "meta": {"tags": ["a"]}, "response": "yes"}) == same
+
+
+def test_records_without_a_layout_are_set_aside(spark):
+    rows = [(1, '{"prompt": "a", "response": "b", "source": "x"}'), (2, '{"strange": {"deep": [1]}}'), (3, "no json"), (4, None), (5, "[]")]
+    records = spark.createDataFrame(rows, "conv_id long, record string")
+    assert {r.conv_id for r in chat_format.format_conversations(records).collect()} == {1, 4}
+    assert {r.conv_id: r.paths for r in chat_format.unmapped_records(records).collect()} == {2: ["strange.deep[]"], 3: [], 5: ["[]"]}
 
 
 def test_operators_accept_empty_tables(spark, corpus):
