@@ -16,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patrolstat.sources.ingest import KINDS, DatasetNameCollision, dataset_name, refuse_existing, type_rank
 from patrolstat.sources.lines import INCIDENT_FIELDS
@@ -32,7 +33,8 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], *, infer: bool = F
 
     All columns are text unless ``infer`` or ``schema`` is given. ``infer``
     gives each column the narrowest of int, long, double and text that holds
-    all its values.
+    all its values. ``schema`` names and types the columns by position; values
+    that don't fit are null.
     """
     reader = (
         spark.read.option("header", "true").option("quote", '"').option("escape", escape)
@@ -40,12 +42,15 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], *, infer: bool = F
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )
     paths = list(paths) if not isinstance(paths, str) else paths
-    if schema is not None:
-        return reader.schema(schema).csv(paths)
     text = reader.csv(paths)
-    is_header = reduce(lambda a, b: a & b, [F.col(f"`{c}`").eqNullSafe(c) for c in text.columns[:-1] or text.columns],
-                       F.lit(bool(text.columns)))
-    text = text.where(~is_header)
+    heads = {tuple(head) for p in ([paths] if isinstance(paths, str) else paths)
+             if (head := reader.option("header", "false").csv(p).first())}
+    for head in heads:
+        text = text.where(~_equals_header(text, head))
+    if schema is not None:
+        fields = T.StructType.fromDDL(schema).fields
+        columns = [F.col(f"`{c}`") for c in text.columns] + [F.lit(None)] * (len(fields) - len(text.columns))
+        return text.select(*[c.try_cast(f.dataType).alias(f.name) for c, f in zip(columns, fields)])
     if not infer or not text.columns:
         return text
     ranks = text.agg(*[F.max(type_rank(F.col(f"`{c}`"))) for c in text.columns]).first()
@@ -53,6 +58,16 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], *, infer: bool = F
     return text.select(*[F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in zip(text.columns, kinds)])
 
 
+def _equals_header(rows: DataFrame, head: Sequence[str | None]) -> Column:
+    """Whether a row holds the fields of a header line, a carriage return at the end of either aside."""
+    def plain(c: Column) -> Column:
+        return F.regexp_replace(c, r"\r$", "")
+
+    *first, last = [F.col(f"`{c}`") for c in rows.columns]
+    same = plain(last).eqNullSafe(plain(F.lit(head[len(first)] if len(first) < len(head) else None).cast("string")))
+    return reduce(lambda a, b: a & b, [c.eqNullSafe(F.lit(value).cast("string")) for c, value in zip(first, head)], same)
+
+
 def union_by_position(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenate by column position, keeping duplicates; names come from the first."""
     return reduce(lambda a, b: a.union(b), frames)

@@ -6,8 +6,8 @@ its result so that a stop and restart neither loses nor double-counts rows:
 
 * aggregates run in complete mode and each micro-batch overwrites the
   result table with the full, checkpointed state (an idempotent write);
-* the line ingest appends to a Parquet file sink, whose commit log makes
-  every micro-batch land exactly once.
+* the line ingest gives every micro-batch a folder of its table; a batch that
+  runs again replaces its folder, so every line lands exactly once.
 
 No watermark is set: a report late by years must still count, and the
 state is one row per group (months, parts of the day, divisions), bounded
@@ -153,17 +153,20 @@ def ingest_batch(batch: DataFrame, epoch: int, work: str) -> None:
     """Add one micro-batch of raw lines to the table under ``work``.
 
     Lines whose file has not sent its line 0 yet wait in ``pending`` and are
-    tried again with the next batch. Every folder is named by the batch, so a
+    tried again with the next batch. Each batch takes over the headers known to
+    the one before it, so only the last folder of them is read. Every folder is named by the batch, so a
     batch that runs again replaces what it wrote.
     """
     spark = batch.sparkSession
     raw = batch.select("file_name", "line_no", "line")
     heads = lines.file_headers(raw)
-    heads.write.mode("overwrite").parquet(f"{work}/headers/batch={epoch}")
+    schema = heads.schema
     if epoch:
         raw = raw.unionByName(spark.read.schema(raw.schema).parquet(f"{work}/pending/batch={epoch - 1}"))
-    known = spark.read.schema(f"{_ddl(heads)}, batch long").parquet(f"{work}/headers").where(F.col("batch") <= epoch)
-    known = known.drop("batch").dropDuplicates(["file_name"])
+        before = spark.read.schema(schema).parquet(f"{work}/headers/batch={epoch - 1}")
+        heads = heads.join(before, "file_name", "left_anti").unionByName(before)
+    heads.write.mode("overwrite").parquet(f"{work}/headers/batch={epoch}")
+    known = spark.read.schema(schema).parquet(f"{work}/headers/batch={epoch}")
     typed = typed_lines_stream(raw.join(known.select("file_name"), "file_name", "left_semi"), known)
     typed.write.mode("overwrite").parquet(f"{work}/table/batch={epoch}")
     waiting = raw.join(known.select("file_name"), "file_name", "left_anti").select("file_name", "line_no", "line")

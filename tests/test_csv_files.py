@@ -64,3 +64,16 @@ def test_convert_files_refuses_collisions(spark, scratch):
     assert not (Path(scratch) / "out").exists()
     report = csv_files.convert_csv_files_to_parquet(spark, [a], f"{scratch}/out").collect()
     assert (report[0].dataset, report[0].rows, report[0].columns) == ("a", 1, 1)
+
+
+def test_header_copies_go_whatever_the_columns_are_called(spark, scratch):
+    for name, lines, rows in (("unnamed", [",v", "1,a", ",v", "2,b"], {("1", "a"), ("2", "b")}),
+                              ("repeated", ["v,v", "1,a", "v,v\r", "2,b"], {("1", "a"), ("2", "b")}),
+                              ("single", ["k", "1", "k"], {("1",)})):
+        path = write(Path(scratch) / name / "t.csv", lines)
+        assert {tuple(r) for r in csv_files.read_csv(spark, path).collect()} == rows
+    typed = csv_files.read_csv(spark, f"{scratch}/unnamed/t.csv", schema="n int, v string, more double")
+    assert {tuple(r) for r in typed.collect()} == {(1, "a", None), (2, "b", None)}
+    both = csv_files.read_csv(spark, [write(Path(scratch) / "one.csv", ["a,b", "1,2", "a,b"]),
+                                      write(Path(scratch) / "two.csv", ["A,b", "3,4", "A,b"])])
+    assert {tuple(r) for r in both.collect()} == {("1", "2"), ("3", "4")}
