@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from patrolstat.llm.byte_words import WordFinder, mixed, sequence_hashes, text_groups
 from patrolstat.llm.components import connected_components, written
 from patrolstat.llm.shared_keys import Items, shared_keys
+from patrolstat.operators.lookup import broadcast_if_small
 from patrolstat.sources.tables import read_table
 
 BLOCK_SETS = 4096
@@ -256,6 +257,7 @@ def joined_clusters(docs: DataFrame, wanted: DataFrame, n: int, similarity: Simi
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     dealt = wanted.withColumns({"blocks": blocks, "own": own}).withColumn("other", F.explode(others)).select(
         "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    dealt = broadcast_if_small(written(dealt, "ngram_blocks"))
     texts = docs.join(dealt, docs["doc_id"] == dealt["id"]).select("id", "text", "component", "low", "high")
 
     def link(table: pa.Table) -> pa.Table:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.llm.byte_words import Words, WordFinder, sequence_hashes, text_groups
-from patrolstat.llm.shared_keys import Items, bucket_count, shared_keys
+from patrolstat.llm.shared_keys import BUCKETS_PER_PARTITION, Items, bucket_count, shared_keys
 from patrolstat.sources.tables import read_table
 
 LENGTH = 13
@@ -104,16 +104,16 @@ def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def earliest_matches(table: pa.Table, buckets: int) -> pa.Table:
-    """Spans of a bucket's extended seeds that a document with a smaller id has too, packed by their owner's bucket."""
+def earliest_matches(table: pa.Table, homes: int) -> pa.Table:
+    """Spans of a bucket's extended seeds that a document with a smaller id has too, packed for ``homes`` groups of owners."""
     owners, starts = joined(table, "owners", np.int64), joined(table, "starts", np.int32).astype(np.int64)
     order, later = repeated(joined(table, "hashes", np.uint64), joined(table, "docs", np.int64))
     found = order[later]
     spans = np.stack(spans_by_owner(owners[found], starts[found], np.ones(len(found), np.int64)), axis=1)
     spans = np.concatenate([spans, joined(table, "settled", np.int64).reshape(-1, 2)])
-    home = spans[:, 0] % buckets
+    home = spans[:, 0] % homes
     order = np.argsort(home, kind="stable")
-    cuts = np.searchsorted(home[order], np.arange(buckets + 1))
+    cuts = np.searchsorted(home[order], np.arange(homes + 1))
     used = np.flatnonzero(np.diff(cuts))
     return pa.table([pa.array(used, pa.int32()), pa.array([spans[order[cuts[b] : cuts[b + 1]]].tobytes() for b in used],
                                                           pa.binary())], names=["home", "spans"])
@@ -177,7 +177,7 @@ def with_matches(documents: DataFrame, length: int) -> DataFrame:
     found = shared_keys(rows.select("owner", F.col("row.text").alias("text")), seeds).where("detail >= 0").groupBy(
         "owner").agg(F.collect_set("detail").alias("places"))
     matches = rows.join(found, "owner").select("owner", "row", "places").mapInArrow(extended, PACKED).groupBy(
-        "bucket").applyInArrow(lambda table: earliest_matches(table, buckets), "home int, spans binary")
+        "bucket").applyInArrow(lambda table: earliest_matches(table, buckets // BUCKETS_PER_PARTITION), "home int, spans binary")
     spans = matches.groupBy("home").applyInArrow(spans_of_owners, "owner long, spans array<long>")
     return rows.join(spans, "owner", "left")
 
