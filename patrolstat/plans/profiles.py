@@ -8,7 +8,7 @@ Top-k reports rank the aggregated rows, never the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.functions.aggregates import count_where, rows
@@ -154,13 +154,15 @@ def crime_code_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("incidents") / year_total)
 
 
-def location_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents per 0.01-degree cell; rounding is half away from zero."""
-    def cell(c: str) -> F.Column:
-        return F.floor(F.round(F.col(c) * 10000) / 100).cast("int")
+def grid_cell(c: str) -> Column:
+    """The 0.01-degree cell of a coordinate; rounding is half away from zero."""
+    return F.floor(F.round(F.col(c) * 10000) / 100).cast("int")
+
 
+def location_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per 0.01-degree cell."""
     df = tables.incidents(spark, data_dir).where(located("lat", "lon"))
-    return df.groupBy(cell("lat").alias("lat_cell"), cell("lon").alias("lon_cell")).agg(
+    return df.groupBy(grid_cell("lat").alias("lat_cell"), grid_cell("lon").alias("lon_cell")).agg(
         rows().alias("incidents")
     )
 
