@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.llm.byte_words import WordFinder, mixed, sequence_hashes, text_groups
-from patrolstat.llm.components import connected_components, written
+from patrolstat.llm.intermediate import written
 from patrolstat.llm.shared_keys import Items, shared_keys
+from patrolstat.operators.components import connected_components
 from patrolstat.operators.lookup import broadcast_if_small
 from patrolstat.sources.tables import read_table
 

@@ -35,7 +35,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.components import written
+from patrolstat.llm.intermediate import written
 from patrolstat.llm.shared_keys import Items, bucket_count, shared_keys
 from patrolstat.sources.tables import read_table
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.components import written
+from patrolstat.llm.intermediate import written
 from patrolstat.sources.tables import read_table
 
 WORD_OR_STOP = re.compile(r"[^\W\d_]+|[.!?\n]")
