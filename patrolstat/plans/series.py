@@ -76,7 +76,7 @@ def linked_reports(incidents: DataFrame, km: float = SERIES_KM, days: int = SERI
     same_day = incidents.select("dr_no", *keys).distinct().join(events, keys)
     found = edges(same_day, "dr_no", "low").unionByName(edges(in_run, "low", "run_low")).unionByName(
         edges(neighbouring_runs(runs, km, days), "low", "near_low"))
-    return connected_components(found).select("id.crm_cd", "id.dr_no", F.col("component.dr_no").alias("first_dr_no"))
+    return connected_components(stored(found, "series_edges")).select("id.crm_cd", "id.dr_no", F.col("component.dr_no").alias("first_dr_no"))
 
 
 def crime_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
