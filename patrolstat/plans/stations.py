@@ -19,11 +19,13 @@ from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.functions.geodesic import distance_km, distance_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
 from patrolstat.operators.nearest import nearest_station, two_nearest_stations
+from patrolstat.operators.proximity import candidates_within_limits
 from patrolstat.session import run_folder, stored
 from patrolstat.sources import tables
 
 INCIDENT_KEYS = ("dr_no", "source_file", "status")
 HISTOGRAM_CAP_KM = 20
+ROUNDING_KM = 1e-9
 
 
 def incidents_with_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +172,34 @@ def station_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stations(spark, data_dir).select("fid", "division").join(per_station, "fid", "left").select(
         "fid", "division", F.coalesce("incidents", F.lit(0)).alias("incidents"), "mean_km", "next_mean_km",
         F.coalesce("extra_km", F.lit(0.0)).alias("extra_km"))
+
+
+def savings_by_site(places: DataFrame, stations: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each site (lat, lon), how many incidents it is nearer to than every station, and the km it saves them.
+
+    ``places`` (lat, lon, n) counts the incidents of each place; ``stations`` has
+    fid, s_lat and s_lon. A place meets only the sites in the cells around it that
+    its distance to the nearest station calls for. Distances that differ by less
+    than a micrometre are equal. Without stations nothing is saved.
+    """
+    spark = places.sparkSession
+    near = nearest_station(places, stations, keep=[], work_dir=run_folder(spark, "savings_by_site"))
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limits = places.join(near, ["lat", "lon"]).select("lat", "lon", "n", F.col("distance_km").alias("limit_km")).repartition(
+        spread, "lat", "lon")
+    sites = sites.select("lat", "lon").distinct()
+    pairs = candidates_within_limits(limits, sites.select(F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon")))
+    gains = pairs.select("near_lat", "near_lon", "n", (
+        F.col("limit_km") - distance_km("lat", "lon", "near_lat", "near_lon")).alias("gain"))
+    gains = gains.groupBy(F.col("near_lat").alias("lat"), F.col("near_lon").alias("lon")).agg(
+        F.sum(F.when(F.col("gain") > ROUNDING_KM, F.col("n"))).alias("incidents"),
+        F.sum(F.when(F.col("gain") > ROUNDING_KM, F.col("n") * F.col("gain"))).alias("saved_km"))
+    return sites.join(gains, ["lat", "lon"], "left").select(
+        "lat", "lon", F.coalesce("incidents", F.lit(0)).alias("incidents"), F.coalesce("saved_km", F.lit(0.0)).alias("saved_km"))
+
+
+def new_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per geocoded place, the incidents that a new station there would be nearest to, and the km it would save them."""
+    inc = tables.incidents(spark, data_dir).where(located("lat", "lon"))
+    places = stored(inc.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")), "incident_places")
+    return savings_by_site(places, _station_points(spark, data_dir), tables.read_table(spark, data_dir, "revgeo"))

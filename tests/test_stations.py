@@ -170,3 +170,40 @@ def test_weapon_distance_by_part_of_day(spark, data_dir):
     j = j.assign(part=label)
     expected = [(p, none_if_nan(g.distance.mean()), len(g)) for p, g in j.groupby("part")]
     assert_same_rows(division_distance.weapon_distance_by_part_of_day(spark, data_dir).collect(), expected)
+
+
+def savings_by_hand(places: list, points: list, sites: set) -> list:
+    """``places`` are (lat, lon, incidents); each site is compared with every place."""
+    lat, lon, n = (np.array(c, float) for c in zip(*places))
+    nearest = np.min([km(lat, lon, np.full(len(lat), y), np.full(len(lat), x)) for y, x in points], axis=0)
+    out = []
+    for y, x in sites:
+        gain = np.nan_to_num(nearest - km(lat, lon, np.full(len(lat), y), np.full(len(lat), x)))
+        gains = gain > 1e-9
+        out.append((y, x, int(n[gains].sum()), float((n * gain)[gains].sum())))
+    return out
+
+
+def test_new_station_sites(spark, data_dir):
+    inc = load(data_dir, "incidents")
+    inc = inc[inc.lat.notna() & inc.lon.notna() & (inc.lat != 0) & (inc.lon != 0)]
+    st, sites = load(data_dir, "stations"), load(data_dir, "revgeo")
+    expected = savings_by_hand([(*p, n) for p, n in Counter(zip(inc.lat, inc.lon)).items()], list(zip(st.y, st.x)),
+                               set(zip(sites.lat, sites.lon)))
+    assert_same_rows(stations.new_station_sites(spark, data_dir).collect(), expected, digits=5)
+
+
+def test_savings_at_stations_and_far_from_them(spark):
+    """Places near a pole or the date line find their sites, too; a site at a station saves nothing."""
+    points = [(34.0, -118.0), (34.1, -118.2)]
+    places = [(34.0, -118.0, 5), (34.05, -118.1, 2), (34.09, -118.19, 1), (-16.0, 179.9, 3), (88.0, 10.0, 4), (10.0, 20.0, 1)]
+    sites = [*points, (34.05, -118.1), (-16.0, -179.9), (87.0, -170.0), (11.0, 21.0), (11.0, 21.0)]
+    given = spark.createDataFrame(places, "lat double, lon double, n long")
+    st = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "fid int, s_lat double, s_lon double")
+    new = spark.createDataFrame(sites, "lat double, lon double")
+    expected = savings_by_hand(places, points, set(sites))
+    found = stations.savings_by_site(given, st, new).collect()
+    assert_same_rows(found, expected, digits=5)
+    assert [r.incidents for r in found if (r.lat, r.lon) in points] == [0, 0]
+    assert {r.incidents for r in stations.savings_by_site(given, st.limit(0), new).collect()} == {0}
+    assert {r.incidents for r in stations.savings_by_site(given.limit(0), st, new).collect()} == {0}
