@@ -22,10 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +76,21 @@ def counter_places(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)
 
 
-def document_counts(docs: DataFrame, n: int) -> np.ndarray:
+@dataclass
+class DocumentCounts:
+    """Counters packed in slices; tasks unpack them once, the driver never does."""
+
+    slices: Broadcast
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        counts = np.zeros(1 << COUNTERS_LOG2, np.uint8).reshape(-1, SLICE)
+        for place, packed in self.slices.value.items():
+            counts[place] = np.frombuffer(zstandard.decompress(packed), np.uint8)
+        return counts.ravel()
+
+
+def document_counts(docs: DataFrame, n: int) -> DocumentCounts:
     """For each counter, how many documents have an n-gram that falls to it; 255 stands for more, too."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTERS_LOG2, np.uint8)
@@ -94,14 +110,12 @@ def document_counts(docs: DataFrame, n: int) -> np.ndarray:
         total = np.zeros(SLICE, np.uint16)
         for packed in table.column("counts"):
             total = np.minimum(total + np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), 255)
-        return pa.table([table.column("slice")[:1], pa.array([total.astype(np.uint8).tobytes()], pa.binary())],
-                        names=["slice", "counts"])
+        packed = zstandard.compress(total.astype(np.uint8).tobytes())
+        return pa.table([table.column("slice")[:1], pa.array([packed], pa.binary())], names=["slice", "counts"])
 
-    counts = np.zeros(1 << COUNTERS_LOG2, np.uint8).reshape(-1, SLICE)
     ddl = "slice int, counts binary"
-    for row in docs.select("text").mapInArrow(count, ddl).groupBy("slice").applyInArrow(add, ddl).collect():
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
-    return counts.ravel()
+    rows = docs.select("text").mapInArrow(count, ddl).groupBy("slice").applyInArrow(add, ddl).collect()
+    return DocumentCounts(docs.sparkSession.sparkContext.broadcast({r["slice"]: bytes(r["counts"]) for r in rows}))
 
 
 def rare_keys(grams: np.ndarray, similarity: Similarity, counts: np.ndarray) -> np.ndarray:
@@ -221,7 +235,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     similarity = Similarity(percent)
     docs = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    counts = documents.sparkSession.sparkContext.broadcast(document_counts(docs, n))
+    counts = document_counts(docs, n)
 
     def keys(batch: pa.RecordBatch) -> Iterator[Items]:
         ids = batch.column("doc_id").to_pylist()
@@ -232,7 +246,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
                 found.append(whole | np.uint64(1))
                 sizes.append([len(grams)])
                 if len(grams):
-                    found.append(rare_keys(grams, similarity, counts.value))
+                    found.append(rare_keys(grams, similarity, counts.values))
                     sizes.append([0] * len(found[-1]))
                 owners.append([doc] * (1 + (len(found[-1]) if len(grams) else 0)))
             yield np.concatenate(found), np.concatenate(owners), np.concatenate(sizes).astype(np.int64)
