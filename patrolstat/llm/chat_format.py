@@ -14,6 +14,8 @@ removes, so no text can forge a turn.
 Null texts and roles count as empty. A record without turns gives an empty
 text. Records whose fingerprint has no mapping, or that are no JSON, come in a
 table of their own with their paths, so no conversation is lost silently.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -12,6 +12,8 @@ treats them like others.
 
 A null text has no words and fails the base rules. Repeated rows are judged
 each for itself.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

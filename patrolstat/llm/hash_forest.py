@@ -13,6 +13,8 @@ Vectors that are null, all zeros, or hold null or non-finite components take
 no part. A query has as many neighbours as there are candidates, if fewer than
 k; its own id is never one of them. Repeated ids count once. Vectors are only
 compared with others of the same length.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -8,6 +8,8 @@ over whole texts in numpy.
 Rows with a null text or a text without letters get the language ``und`` and
 score 0. Rows without a language are not learned from. Repeated rows count
 each time. Without any training row every text is ``und``.
+
+An empty table gives an empty result; without labelled texts every language is unknown.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@
 A null text, or one without words, has an empty set and links with nothing.
 A text with fewer words than an n-gram counts as a single n-gram. Rows that
 repeat an id count as one document. Rows with a null id take no part.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

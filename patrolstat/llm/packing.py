@@ -10,6 +10,8 @@ document lie where in which sequence. Only the last sequence can be short.
 A null or empty text still contributes its end token. Repeated rows are packed
 each for itself. The order of documents in the stream is the order of the
 written ids, so a lost executor cannot change it.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

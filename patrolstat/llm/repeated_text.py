@@ -21,6 +21,8 @@ A null text counts as empty. Texts shorter than ``width`` stay whole. Every row
 is a document of its own, known by a key written with it. Ids only tell which
 document is earlier: a null id comes before all others, and rows that share an
 id follow their keys.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

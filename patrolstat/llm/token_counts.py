@@ -6,6 +6,8 @@ many tokens remain when documents are cut there, and which quantile the limit
 is, without reading a text again.
 
 Null and empty texts have length 0. Repeated rows count each time.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -14,6 +14,8 @@ A null or empty text has no sentence and gets the score of an empty sentence,
 which is close to 0. Rows without a label are not learned from. Without both
 labels in the training rows every score is the share of toxic labels (0
 without any). Repeated rows are scored each for itself.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -14,6 +14,8 @@ remembers the ids of the space-separated pieces it has met.
 
 Null and empty texts have no ids. Special tokens written in a text get their
 own id, as the tokenizer gives them. Decoding joins the tokens with spaces.
+
+Repeated rows are encoded each on its own. An empty table gives an empty result.
 """
 
 from __future__ import annotations
