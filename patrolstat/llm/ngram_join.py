@@ -1,10 +1,13 @@
 """Jaccard join of documents on their word n-grams, by traversing prefix trees.
 
 1. Candidates. A table of counters tells roughly how many documents hold each
-   n-gram. With the n-grams of every set in the same order, the rarest first,
-   two sets similar enough always share one of their first few. Documents that
-   share none of these with another are done; the others form clusters. Equal
-   sets are merged here.
+   n-gram. Hashes deal the n-grams of every set into parts, more of them than
+   there can be n-grams that only one of two linked sets has. So linked sets
+   agree in whole parts, and with the rarest parts first, in one of their first
+   few. Other texts seldom do, also when a large corpus has filled all counters.
+   For low thresholds parts would be too small to tell texts apart; there, each
+   n-gram is a part. Documents that share none of these parts with another are
+   done; the others form clusters. Equal sets are merged here.
 2. Join. Within a cluster the sets, ordered by how common their n-grams are
    there, go into a prefix tree one after the other. Each set first walks the
    tree: overlaps with a shared prefix are counted once for all sets below it,
@@ -41,8 +44,11 @@ from patrolstat.operators.lookup import broadcast_if_small
 from patrolstat.sources.tables import read_table
 
 BLOCK_SETS = 4096
+# From this similarity on, parts hold enough n-grams to tell texts apart; it affects only speed.
+PARTS_PERCENT = 75
 COUNTERS_LOG2 = 26
 SLICE = 1 << 16
+ALONE = 1 << 40
 
 
 def ngram_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -73,6 +79,10 @@ class Similarity:
         """
         return size - -(-self.percent * size // 100) + 1
 
+    def differing(self, size: int) -> int:
+        """The most n-grams that only one of two linked sets has, when one of them has this size."""
+        return size * (100 - self.percent) // self.percent
+
 
 def counter_places(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)
@@ -132,6 +142,45 @@ def rare_keys(grams: np.ndarray, similarity: Similarity, counts: np.ndarray) ->
     return grams[first[own[first] > 1]] & ~np.uint64(1)
 
 
+def rarities() -> np.ndarray:
+    """For each count, what an n-gram adds to the rarity of its part: hundredths of a halving, or ``ALONE``."""
+    halvings = np.round(100 * (8 - np.log2(np.maximum(np.arange(256), 1)))).astype(np.int64)
+    return np.where(np.arange(256) > 1, halvings, ALONE)
+
+
+def part_keys(grams: np.ndarray, similarity: Similarity, counts: np.ndarray) -> np.ndarray:
+    """Keys, even numbers, of the set's rarest parts; any linked set that is not equal has one of them too.
+
+    Parts with an n-gram that no other document has need no key. ``grams`` are sorted. The number of parts suits all sets up to a power of
+    two. A set that can be linked with larger ones beyond it has keys for both numbers.
+
+    Each n-gram that only one of two sets has makes them differ in at most one
+    part. So of the first parts of either, in an order common to all sets, one
+    more than there can be such n-grams, they share at least one.
+    """
+    differing = similarity.differing(len(grams))
+    if not differing:
+        return np.zeros(0, np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(mixed(grams), dtype=np.uint64))
+    rarity = np.append(0, np.cumsum(RARITIES[counts[counter_places(grams)]]))
+    limit, found = 1 << (len(grams) - 1).bit_length(), []
+    largest = 100 * len(grams) // similarity.percent
+    for top in (limit, 2 * limit) if largest > limit else (limit,):
+        parts = similarity.differing(top) * 5 // 4 + 1
+        place = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        ends = np.cumsum(np.bincount(place, minlength=parts))
+        begins = np.append(0, ends[:-1])
+        names = np.arange(parts, dtype=np.uint64) + np.uint64(top << 32)
+        keys = mixed(sums[ends] - sums[begins] + mixed(names)) & ~np.uint64(1)
+        rare = rarity[ends] - rarity[begins]
+        first = np.lexsort((keys, -rare))[: differing + 1]
+        found.append(keys[first[rare[first] < ALONE]])
+    return np.concatenate(found)
+
+
+RARITIES = rarities()
+
+
 @dataclass
 class Node:
     """A run of n-grams (as ranks) that all sets below share."""
@@ -238,6 +287,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     similarity = Similarity(percent)
     docs = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     counts = document_counts(docs, n)
+    rarest = part_keys if percent >= PARTS_PERCENT else rare_keys
 
     def keys(batch: pa.RecordBatch) -> Iterator[Items]:
         ids = batch.column("doc_id").to_pylist()
@@ -248,7 +298,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
                 found.append(whole | np.uint64(1))
                 sizes.append([len(grams)])
                 if len(grams):
-                    found.append(rare_keys(grams, similarity, counts.values))
+                    found.append(rarest(grams, similarity, counts.values))
                     sizes.append([0] * len(found[-1]))
                 owners.append([doc] * (1 + (len(found[-1]) if len(grams) else 0)))
             yield np.concatenate(found), np.concatenate(owners), np.concatenate(sizes).astype(np.int64)

@@ -125,6 +125,23 @@ def test_short_texts_just_at_the_threshold_are_linked(spark, n, percent, words,
     assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_few_unrelated_texts_are_compared_when_counters_are_full(spark, monkeypatch):
+    """Texts of few words share many n-grams by chance, and more n-grams than counters hide the rare ones."""
+    rng, compared, join = random.Random(8), [], ngram_join.joined_clusters
+
+    def counted(docs, wanted, n, similarity):
+        compared.append(wanted.count())
+        return join(docs, wanted, n, similarity)
+
+    monkeypatch.setattr(ngram_join, "COUNTERS_LOG2", 16)
+    monkeypatch.setattr(ngram_join, "joined_clusters", counted)
+    rows = [(i, " ".join(f"w{rng.randrange(60)}" for _ in range(150))) for i in range(2000)]
+    rows.append((2000, rows[7][1] + " more"))
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert [r.doc_id for r in found.where("component_id <> doc_id").collect()] == [2000]
+    assert compared[0] < 100
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark):
     rng = random.Random(7)
     a, b, c, d = (prose(rng, 60) for _ in range(4))
