@@ -124,6 +124,12 @@ def test_crowded_places_and_neighbours(spark):
     assert {r[0]: r[1] for r in found} == {k: v for k, v in follow_ups_by_hand(frame).items() if v}
 
 
+def test_places_are_not_gathered_on_the_driver(spark):
+    places = spark.createDataFrame([(34.0, -118.0), (34.001, -118.0)], "lat double, lon double")
+    plan = places_within(places, 0.7)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_places_within_reach(spark):
     rng = np.random.default_rng(3)
     for lat in (0.0, 34.0, -71.0):
