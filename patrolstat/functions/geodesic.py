@@ -104,6 +104,17 @@ def distance_km(lat1: Column | str, lon1: Column | str, lat2: Column | str,
     return geodesic_km(*(_col(c).try_cast("double") for c in (lat1, lon1, lat2, lon2)))
 
 
+def chord_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
+    """Length of the straight line through the earth, never longer than the geodesic and cheap to compute."""
+    def position(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+        lat, lon, squared = F.radians(lat), F.radians(lon), WGS84_F * (2 - WGS84_F)
+        normal = WGS84_A / 1000 / F.sqrt(1 - squared * F.pow(F.sin(lat), 2))
+        return normal * F.cos(lat) * F.cos(lon), normal * F.cos(lat) * F.sin(lon), normal * (1 - squared) * F.sin(lat)
+
+    x, y, z = (F.pow(a - b, 2) for a, b in zip(position(_col(lat1), _col(lon1)), position(_col(lat2), _col(lon2))))
+    return F.sqrt(x + y + z)
+
+
 def distance_miles(lat1: Column | str, lon1: Column | str, lat2: Column | str,
                    lon2: Column | str) -> Column:
     return distance_km(lat1, lon1, lat2, lon2) / KM_PER_MILE

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from patrolstat.functions.aggregates import count_where
 from patrolstat.functions.codes import code_starts_with, located
 from patrolstat.functions.dates import with_parsed_dates
-from patrolstat.functions.geodesic import distance_km, distance_miles
+from patrolstat.functions.geodesic import chord_km, distance_km, distance_miles
 from patrolstat.operators.lookup import broadcast_if_small, last_per_key
 from patrolstat.operators.nearest import nearest_station, two_nearest_stations
 from patrolstat.operators.proximity import candidates_within_limits
@@ -179,7 +179,8 @@ def savings_by_site(places: DataFrame, stations: DataFrame, sites: DataFrame) ->
 
     ``places`` (lat, lon, n) counts the incidents of each place; ``stations`` has
     fid, s_lat and s_lon. A place meets only the sites in the cells around it that
-    its distance to the nearest station calls for. Distances that differ by less
+    its distance to the nearest station calls for, and geodesics are computed only
+    where the straight line is no longer than that. Distances that differ by less
     than a micrometre are equal. Without stations nothing is saved.
     """
     spark = places.sparkSession
@@ -189,6 +190,7 @@ def savings_by_site(places: DataFrame, stations: DataFrame, sites: DataFrame) ->
         spread, "lat", "lon")
     sites = sites.select("lat", "lon").distinct()
     pairs = candidates_within_limits(limits, sites.select(F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon")))
+    pairs = pairs.where(chord_km("lat", "lon", "near_lat", "near_lon") <= F.col("limit_km"))
     gains = pairs.select("near_lat", "near_lon", "n", (
         F.col("limit_km") - distance_km("lat", "lon", "near_lat", "near_lon")).alias("gain"))
     gains = gains.groupBy(F.col("near_lat").alias("lat"), F.col("near_lon").alias("lon")).agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from patrolstat.functions import geodesic
 from patrolstat.functions.geodesic import KM_PER_MILE, vincenty_metres, with_geodesic_km, with_geodesic_miles
 
 # Known distances in metres: analytic cases and worked examples from the
@@ -54,3 +55,13 @@ def test_filter_on_distance_keeps_plan_small(spark):
     df = spark.createDataFrame([(34.0, -118.0, 34.1, -118.1)], "a double, b double, c double, d double")
     out = with_geodesic_km(df, "a", "b", "c", "d", "km").where("km IS NOT NULL AND km > 1")
     assert out.count() == 1
+
+
+def test_chord_is_a_close_lower_bound_of_the_geodesic(spark):
+    points = [(34.0 + a / 7, -118.0 + b / 5, 34.0, -118.0) for a in range(-9, 9) for b in range(-9, 9)]
+    points += [(0.0, 0.0, 0.0, 90.0), (89.9, 10.0, 89.9, -170.0), (-45.0, 179.9, -45.1, -179.9)]
+    pairs = spark.createDataFrame(points, "a double, b double, c double, d double")
+    found = pairs.select(geodesic.chord_km("a", "b", "c", "d").alias("chord"), geodesic.distance_km("a", "b", "c", "d").alias("km"))
+    for chord, km in found.collect():
+        assert chord <= km + 1e-9
+        assert km > 400 or chord > 0.999 * km - 1e-9
