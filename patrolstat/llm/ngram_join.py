@@ -350,9 +350,11 @@ def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     rows = written(documents.select(F.monotonically_increasing_id().alias("key"), columns.alias("row")), "near_copy_rows")
     groups = similar_documents(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), n, percent).select(
         F.col("doc_id").alias("key"), "component_id")
-    first = rows.select("key", F.col("row.doc_id").alias("id")).join(groups, "key").groupBy("component_id").agg(
-        F.min(F.struct("id", "key")).alias("first"))
-    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
+    members = written(rows.select("key", F.col("row.doc_id").alias("id")).join(groups, "key"), "near_copy_groups")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first"), F.count("*").alias("members"))
+    copies = members.join(first.where("members > 1"), "component_id").where(F.col("key") != F.col("first.key"))
+    copies = broadcast_if_small(written(copies.select("key"), "near_copies"))
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,20 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark):
         map(repr, [(1, a), (2, b), (3, c), (None, d), (5, None), (5, None)]))
 
 
+def test_whole_rows_are_not_shuffled_to_drop_few_near_copies(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 60)) for i in range(20)]
+    docs = spark.createDataFrame([*rows, (20, rows[3][1])], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ngram_join.drop_near_copies(docs)
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, kept.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_word_ids_equal_the_tokenizer(corpus):
     reference = Tokenizer.from_file(str(VOCABULARY / word_bpe.FILE))
     texts = {r.doc_id: r.text or "" for r in corpus.collect()}
