@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.functions.codes import located
 from patrolstat.functions.dates import with_parsed_dates
 from patrolstat.functions.geodesic import distance_km
-from patrolstat.operators.components import connected_components
-from patrolstat.operators.proximity import candidates_around
+from patrolstat.operators.components import components_of_chains
+from patrolstat.operators.proximity import candidates_around, with_close_cell
 from patrolstat.session import run_folder, stored
 from patrolstat.sources import tables
 
 SERIES_KM = 0.2
 SERIES_DAYS = 7
-# Runs meet in spans of this many days; it affects only speed.
+# Runs meet in spans of this many days and cells of this many times the distance; they affect only speed.
 SPAN_DAYS = 28
+CELLS = 4
 
 
-def with_runs(events: DataFrame, days: int) -> DataFrame:
-    """``events`` (crm_cd, lat, lon, date, low) with the run of each: ``run`` is its first date.
+def with_runs(events: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """``events`` with the run of each: ``run`` is its first date, and ``begins`` is true for one event of each run.
 
-    A run is a stretch of events of one kind at one place with at most ``days``
+    A run is a stretch of events that agree in ``keys``, with at most ``days``
     between neighbours.
     """
-    place = Window.partitionBy("crm_cd", "lat", "lon").orderBy("date")
-    pause = F.datediff("date", F.lag("date").over(place))
-    begins = F.when(pause.isNull() | (pause > days), F.col("date"))
-    return events.withColumn("begins", begins).withColumn("run", F.last("begins", ignorenulls=True).over(place)).drop("begins")
+    group = Window.partitionBy(*keys).orderBy("date")
+    pause = F.datediff("date", F.lag("date").over(group))
+    begins = events.withColumn("begins", pause.isNull() | (pause > days))
+    return begins.withColumn("run", F.max(F.when(F.col("begins"), F.col("date"))).over(group))
 
 
 def neighbouring_runs(runs: DataFrame, km: float, days: int) -> DataFrame:
@@ -46,47 +49,49 @@ def neighbouring_runs(runs: DataFrame, km: float, days: int) -> DataFrame:
     going = runs.select("crm_cd", F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), F.col("first").alias("near_first"),
                         end.alias("near_end"), F.col("low").alias("near_low"),
                         F.explode(F.sequence(span(F.col("first")), span(end))).alias("span"))
-    met = candidates_around(begun, going, km, ["crm_cd", "span"]).where(
+    met = candidates_around(begun, going, km, ["crm_cd", "span"], CELLS).where(
         "first BETWEEN near_first AND near_end AND low <> near_low")
     return met.withColumn("km", distance_km("lat", "lon", "near_lat", "near_lon")).where(F.col("km") <= km).select(
         "crm_cd", "low", "near_low")
 
 
 def linked_reports(incidents: DataFrame, km: float = SERIES_KM, days: int = SERIES_DAYS) -> DataFrame:
-    """(crm_cd, dr_no, first_dr_no) for each report of ``incidents`` (crm_cd, dr_no, lat, lon, date) that has links.
+    """One row for each report of ``incidents`` (crm_cd, dr_no, lat, lon, date) that has links.
 
     Reports with the same crime code are linked when a row of one lies within
     ``km`` and ``days`` of a row of the other. ``first_dr_no`` is the smallest
-    number that links lead to. Reports of one kind, place and day stand behind
-    their smallest number, and days behind their run's, so no group is paired
-    with itself.
-    """
-    keys = ["crm_cd", "lat", "lon", "date"]
-    events = incidents.groupBy(*keys).agg(F.min("dr_no").alias("low"))
-    placed = stored(with_runs(events, days), "series_events")
-    runs = stored(placed.groupBy("crm_cd", "lat", "lon", F.col("run").alias("first")).agg(
-        F.max("date").alias("last"), F.min("low").alias("low")), "series_runs")
+    number that links lead to; ``first_date`` and ``last_date`` are the report's own.
 
-    def edges(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        ends = [F.struct("crm_cd", F.col(c).alias("dr_no")).alias(end) for c, end in ((a, "a"), (b, "b"))]
-        return pairs.where(F.col(a) != F.col(b)).select(*ends)
-
-    in_run = placed.join(runs.select("crm_cd", "lat", "lon", F.col("first").alias("run"), F.col("low").alias("run_low")),
-                         ["crm_cd", "lat", "lon", "run"])
-    same_day = incidents.select("dr_no", *keys).distinct().join(events, keys)
-    found = edges(same_day, "dr_no", "low").unionByName(edges(in_run, "low", "run_low")).unionByName(
-        edges(neighbouring_runs(runs, km, days), "low", "near_low"))
-    return connected_components(stored(found, "series_edges")).select("id.crm_cd", "id.dr_no", F.col("component.dr_no").alias("first_dr_no"))
+    All places of a small cell lie within ``km``, so each run of a cell is linked
+    as a whole and stands behind its smallest number. Only links between such
+    runs are searched for, and a report with rows in several runs links them too.
+    """
+    cell = ["crm_cd", "band", "column"]
+    place = [*cell, "lat", "lon"]
+    whole, stay = Window.partitionBy(*cell, "run"), Window.partitionBy(*place, "run")
+    grouped = with_runs(with_close_cell(incidents, km), cell, days).withColumns(
+        {"low": F.min("dr_no").over(whole), "high": F.max("dr_no").over(whole)})
+    placed = stored(with_runs(grouped, place, days).withColumn("last", F.max("date").over(stay)).select(
+        "crm_cd", "dr_no", "lat", "lon", "date", "low", (F.col("low") < F.col("high")).alias("shared"),
+        F.when(F.col("begins"), F.col("last")).alias("last")), "series_events")
+    runs = placed.where("last IS NOT NULL").select("crm_cd", "lat", "lon", F.col("date").alias("first"), "last", "low")
+
+    own = Window.partitionBy("crm_cd", "dr_no")
+    reports = stored(placed.select(
+        "crm_cd", "dr_no", "low", F.min("low").over(own).alias("id"), F.max("shared").over(own).alias("shared"),
+        F.min("date").over(own).alias("first_date"), F.max("date").over(own).alias("last_date")).distinct(), "series_reports")
+    links = neighbouring_runs(runs, km, days).select("crm_cd", F.col("low").alias("a"), F.col("near_low").alias("b")).unionByName(
+        reports.where("low <> id").select("crm_cd", F.col("low").alias("a"), F.col("id").alias("b")))
+    found = reports.where("low = id").join(components_of_chains(links, ["crm_cd"]), ["crm_cd", "id"], "left")
+    return found.where("shared OR component IS NOT NULL").select(
+        "crm_cd", "dr_no", F.coalesce("component", "id").alias("first_dr_no"), "first_date", "last_date")
 
 
 def crime_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each linked report with its series, and return one row per series with its size and dates."""
     path = out or run_folder(spark, "crime_series")
     inc = tables.incidents(spark, data_dir).where(located("lat", "lon")).select("crm_cd", "dr_no", "lat", "lon", "date_occ")
-    dated = stored(with_parsed_dates(inc, {"date": "date_occ"}).drop("date_occ"), "series_incidents")
-    linked = linked_reports(dated)
+    linked = linked_reports(with_parsed_dates(inc, {"date": "date_occ"}).drop("date_occ"))
     linked.write.parquet(path)
-    members = spark.read.schema(linked.schema).parquet(path)
-    dates = dated.groupBy("crm_cd", "dr_no").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    return members.join(dates, ["crm_cd", "dr_no"]).groupBy("crm_cd", "first_dr_no").agg(
+    return spark.read.schema(linked.schema).parquet(path).groupBy("crm_cd", "first_dr_no").agg(
         F.count(F.lit(1)).alias("reports"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patrolstat.functions.geodesic import vincenty_metres
-from patrolstat.operators.components import connected_components
+from patrolstat.operators.components import components_of_chains, connected_components
+from patrolstat.operators.proximity import with_close_cell
 from patrolstat.plans import release, series, trends
 from tests.helpers import assert_same_rows
 
@@ -90,6 +91,36 @@ def test_components_of_structs(spark):
     assert found == {**{i: 0 for i in range(41)}, 50: 50, 51: 50}
 
 
+def test_crowded_places_make_few_links(spark, monkeypatch):
+    """Invented incidents on one day, each at its own place within 100 m: a link for each pair would be 44,850."""
+    found, search = [], series.neighbouring_runs
+    monkeypatch.setattr(series, "neighbouring_runs", lambda *a: found.append(search(*a)) or found[-1])
+    rows = [(1, n, 34 + n % 20 * 0.00004, -118 + n // 20 * 0.00006, date(2020, 1, 1)) for n in range(300)]
+    linked = series.linked_reports(spark.createDataFrame(rows, "crm_cd int, dr_no long, lat double, lon double, date date"))
+    assert {(r.dr_no, r.first_dr_no) for r in linked.collect()} == {(n, 0) for n in range(300)}
+    assert found[0].distinct().count() <= 12
+
+
+def test_places_of_a_close_cell_are_close(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(lat + a), float(b)) for lat in (-60, -0.001, 34, 75) for a, b in rng.uniform(0, 0.01, (400, 2))]
+    cells = with_close_cell(spark.createDataFrame(rows, "lat double, lon double"), 0.2).toPandas()
+    pairs = cells.merge(cells, on=["band", "column"])
+    assert len(pairs) > 2 * len(cells)
+    assert vincenty_metres(*[pairs[c].to_numpy() for c in ("lat_x", "lon_x", "lat_y", "lon_y")]).max() <= 200
+
+
+def test_components_of_long_chains(spark):
+    """Chains whose numbers are shuffled, a ring, a star, and the same numbers in another group."""
+    order = np.random.default_rng(3).permutation(400).tolist()
+    edges = [(1, a, b) for a, b in zip(order, order[1:])] + [(2, a, b) for a, b in zip(order[:200], order[1:200])]
+    edges += [(3, n, (n + 1) % 30) for n in range(30)] + [(3, 100, n) for n in range(101, 140)] + [(4, 7, 7)]
+    found = components_of_chains(spark.createDataFrame(edges, "kind int, a long, b long"), ["kind"])
+    expected = {(1, n, 0) for n in range(400)} | {(2, n, min(order[:200])) for n in order[:200]}
+    expected |= {(3, n, 0) for n in range(30)} | {(3, n, 100) for n in range(100, 140)}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
 def shifts_by_hand(inc: pd.DataFrame, months: int = 12) -> list[tuple]:
     """Exact squared differences of every split."""
     month = inc.day.dt.year * 12 + inc.day.dt.month - 1
