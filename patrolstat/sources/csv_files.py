@@ -14,6 +14,7 @@ space in one, ``AREA`` in the other).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from patrolstat.sources.lines import INCIDENT_FIELDS
 
 DOUBLED_QUOTE = '"'
 BACKSLASH = "\\"
+READ_THREADS = 8
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], *, infer: bool = False,
@@ -79,13 +81,14 @@ def read_incident_files(spark: SparkSession, paths: Sequence[str], *, infer: boo
 
     With ``infer`` each file is typed on its own; a column typed differently
     in two files is read as text in both, so the union never widens text to
-    a number.
+    a number. A few files are looked at together, so small ones share the cluster.
     """
     if not paths:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in INCIDENT_FIELDS))
+    with ThreadPoolExecutor(max_workers=min(READ_THREADS, len(paths))) as pool:
+        files = list(pool.map(lambda p: read_csv(spark, p, infer=infer, escape=escape), paths))
     frames = []
-    for p in paths:
-        df = read_csv(spark, p, infer=infer, escape=escape)
+    for df in files:
         names = list(INCIDENT_FIELDS) + [f"_extra{i}" for i in range(len(df.columns) - len(INCIDENT_FIELDS))]
         frames.append(df.toDF(*names[: len(df.columns)]).select(*INCIDENT_FIELDS))
     if infer:

@@ -65,11 +65,16 @@ def _headers(raw: DataFrame) -> dict[str, list[str]]:
 
 
 def type_rank(v: Column) -> Column:
-    """Place in KINDS of the narrowest type that holds a text; null for null."""
-    whole = v.rlike(INT_TEXT)
+    """Place in KINDS of the narrowest type that holds a text; null for null.
+
+    Casts that fail are slow, so texts with a letter at either end are told by
+    it, and whole numbers are read as long first.
+    """
+    number = v.try_cast("bigint")
+    whole = F.when(number.between(-(2**31), 2**31 - 1), 0).when(number.isNotNull(), 1).otherwise(2)
     return (
-        F.when(v.isNull(), F.lit(None).cast("int")).when(whole & v.try_cast("int").isNotNull(), 0)
-        .when(whole & v.try_cast("bigint").isNotNull(), 1).when(plain_double(v).isNotNull(), 2).otherwise(3)
+        F.when(v.isNull(), F.lit(None).cast("int")).when((v >= ":") | (F.substring(v, -1, 1) >= ":"), 3)
+        .when(v.rlike(INT_TEXT), whole).when(plain_double(v).isNotNull(), 2).otherwise(3)
     )
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
+
+from pyspark.sql import functions as F
 
 from patrolstat.sources import csv_files
+from patrolstat.sources.ingest import KINDS, type_rank
 from patrolstat.sources.lines import INCIDENT_FIELDS
 
 
@@ -77,3 +81,26 @@ def test_header_copies_go_whatever_the_columns_are_called(spark, scratch):
     both = csv_files.read_csv(spark, [write(Path(scratch) / "one.csv", ["a,b", "1,2", "a,b"]),
                                       write(Path(scratch) / "two.csv", ["A,b", "3,4", "A,b"])])
     assert {tuple(r) for r in both.collect()} == {("1", "2"), ("3", "4")}
+
+
+def test_incident_files_are_looked_at_together(spark, monkeypatch):
+    both = Barrier(2, timeout=20)
+
+    def read(spark, path, **options):
+        both.wait()
+        return spark.createDataFrame([[path] * len(INCIDENT_FIELDS)], list(INCIDENT_FIELDS))
+
+    monkeypatch.setattr(csv_files, "read_csv", read)
+    assert [r[0] for r in csv_files.read_incident_files(spark, ["a", "b"]).collect()] == ["a", "b"]
+
+
+def test_narrowest_type_of_odd_texts(spark):
+    kinds = {
+        "int": ["0", "-7", "+7", "007", "2147483647", "-2147483648", "00000000000012", "12\r"],
+        "bigint": ["2147483648", "-2147483649", "9223372036854775807"],
+        "double": ["9223372036854775808", "1.", ".5", "-1e9", " 12", "12 ", "3.5\r"],
+        "string": ["", " ", "-", ".", "12D", "NaN", "Infinity", "1 2", "A1", "1A", "1,5", "12:00", "\u0661", "1\u0085", "0x1"],
+    }
+    rows = [(text, kind) for kind, texts in kinds.items() for text in texts]
+    found = spark.createDataFrame(rows, "text string, kind string").withColumn("rank", type_rank(F.col("text"))).collect()
+    assert {r.text: KINDS[r["rank"]] for r in found} == {text: kind for text, kind in rows}
